@@ -1,0 +1,5 @@
+"""Placeholder replaced below."""
+
+
+def all_sql() -> dict[str, str]:
+    return {}
