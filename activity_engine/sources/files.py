@@ -35,15 +35,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files, each with one header line, losslessly.
 
-    Every value is quoted (quotes doubled inside), so commas, quotes,
-    newlines and surrounding spaces survive; an empty string is written as
+    Fields holding commas, quotes or line breaks are quoted (quotes doubled
+    inside); surrounding spaces are kept; an empty string is written as
     ``""`` and a null as nothing, so the two stay distinct; timestamps keep
     their microseconds.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
-        .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -53,9 +52,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Stand-in the reader gives a quoted empty field, so that it can be told
+# apart from a missing (null) field and turned back into an empty string.
+_EMPTY_MARK = "\u0001\u0002"
+
+
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by :func:`write_csv` back with their schema."""
-    return (
+    raw = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
@@ -64,10 +68,18 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", CSV_WRITE_TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
