@@ -9,31 +9,41 @@ over timestamps, so events sharing a timestamp share a session id.
 
 Skew.  A single account can hold a large share of all events, and a window
 partitioned by user would put its whole timeline into one task.  Each user's
-timeline is therefore cut into fixed time buckets (one hour by default) and
-the window runs per (user, bucket):
-
-1. a per-bucket aggregate finds the end of each bucket's last event,
-2. a small per-user window over buckets hands that end to the next bucket,
-   so the first event of a bucket sees its true predecessor,
-3. the row-level window computes gaps and session starts inside each bucket,
-4. per-bucket start counts, summed over earlier buckets by a second small
-   window, turn local session numbers into the user's global session ids.
-
-Events without a timestamp have no gap and all share one session id (the
-number of such events), so they are spread over hash buckets instead.  The
-per-bucket tables have at most one row per user and hour of activity, which
-is bounded by the time span rather than the data volume.
+timeline is therefore cut into time buckets: one hour for the heaviest
+users (the top ``HEAVY_USERS`` by row count, a bounded list) and one week for
+everybody else, whose timelines are small by construction:
+
+1. rows are shuffled once by (user, bucket); one sort and window pass
+   computes gaps inside each bucket, treating each bucket's first event as
+   a provisional session start, and numbers sessions locally;
+2. rows are reduced to segments, one per (user, bucket, local session),
+   carrying sums, counts and the bucket's first start and last end;
+3. a small per-user window over buckets hands each bucket the previous
+   bucket's last end, fixes the first event's gap and start flag, and sums
+   the starts of earlier buckets into an offset;
+4. offset plus local number gives the user's global session id.
+
+Steps 3 and 4 touch at most one row per user and hour of activity (bounded
+by the time span, not the data volume) or per segment.  Events without a
+timestamp have no gap and all share one session id (the number of such
+events), so they are spread over hash buckets instead of one group.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_engine.functions.time import start_ms
+from activity_engine.runtime import materialized
 
 SESSION_GAP_MS = 30 * 60 * 1000
 BUCKET_SECONDS = 3600
+COARSE_BUCKET_SECONDS = 7 * 86400
+HEAVY_USERS = 1000
+HEAVY_MIN_ROWS = 10_000
 UNTIMED_SPREAD = 64
 
 # Order of a user's events: time first, then duration, then the remaining
@@ -44,80 +54,157 @@ _KEYS = ["_un", "_uk", "_tb", "_b"]
 _USER = ["_un", "_uk"]
 
 
+def _end_order(ts: str, dur: str) -> Column:
+    """A DECIMAL(38,0) that orders events by (time, duration nulls last).
+
+    Events tied on it end at the same instant, so ``max_by(end, key)``
+    returns the end of the last event in order; unlike a struct key it keeps
+    the aggregate hash-based.
+    """
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    late = F.col(dur).isNull().cast("int").cast("decimal(38,0)")
+    dur_part = F.coalesce(F.col(dur), F.lit(0)).cast("decimal(38,0)") + _decimal(1 << 63)
+    return ((micros * F.lit(2) + late) * _decimal(1 << 64) + dur_part).cast("decimal(38,0)")
+
+
+def _decimal(value: int) -> Column:
+    return F.lit(Decimal(value)).cast("decimal(38,0)")
+
+
 def _event_order(df: DataFrame, ts: str, dur: str) -> list[Column]:
     cols = [F.col(ts).asc_nulls_first(), F.col(dur).asc_nulls_last()]
     cols += [F.col(c).asc_nulls_last() for c in TIEBREAK_COLUMNS if c in df.columns]
     return cols
 
 
-def _with_buckets(df: DataFrame, user: str, ts: str, dur: str, bucket_seconds: int) -> DataFrame:
+def heavy_users(df: DataFrame, user: str = "user_id", *, k: int = HEAVY_USERS, min_rows: int = HEAVY_MIN_ROWS) -> list:
+    """The ``k`` users with most rows (at least ``min_rows``), for fine buckets.
+
+    At most ``k`` values reach the driver.  A user outside the list holds
+    fewer rows than the ``k``-th heaviest, so at most ``1/k`` of all rows.
+    """
+    top = (
+        df.groupBy(user)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= min_rows)
+        .orderBy(F.desc("_rows"))
+        .limit(k)
+        .collect()
+    )
+    return [r[user] for r in top]
+
+
+def _is_heavy(user: str, heavy: list) -> Column:
+    values = [v for v in heavy if v is not None]
+    cond = F.col(user).isin(values) if values else F.lit(False)
+    if any(v is None for v in heavy):
+        cond = cond | F.col(user).isNull()
+    return F.coalesce(cond, F.lit(False))
+
+
+def _with_buckets(
+    df: DataFrame, user: str, ts: str, dur: str, bucket_seconds: int, heavy: list | None
+) -> DataFrame:
     """Add start/end in epoch ms and the (user, bucket) keys."""
     start = start_ms(ts)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(UNTIMED_SPREAD))
+    timed = F.col(ts).isNotNull()
+    if heavy is None:
+        width = F.lit(bucket_seconds)
+    else:
+        width = F.when(_is_heavy(user, heavy), F.lit(bucket_seconds)).otherwise(F.lit(COARSE_BUCKET_SECONDS))
+    bucket = F.when(timed, F.floor(F.unix_seconds(F.col(ts)) / width)).otherwise(spread)
     return df.withColumns(
         {
             "_start": start,
             "_end": start + F.col(dur),
             "_un": F.col(user).isNull(),
             "_uk": F.coalesce(F.col(user), F.lit("")),
-            "_tb": F.when(F.col(ts).isNull(), F.lit(0)).otherwise(F.lit(1)),
-            "_b": F.when(
-                F.col(ts).isNull(), spread
-            ).otherwise(F.floor(F.unix_seconds(F.col(ts)) / F.lit(bucket_seconds))).cast("long"),
+            "_tb": F.when(timed, F.lit(1)).otherwise(F.lit(0)),
+            "_b": F.coalesce(bucket.cast("long"), F.lit(0).cast("long")),
         }
     )
 
 
-def _bucket_predecessors(rows: DataFrame, ts: str, dur: str) -> DataFrame:
-    """Per (user, bucket): the end of the previous bucket's last event."""
-    last = rows.groupBy(*_KEYS).agg(
-        F.max_by("_end", F.struct(F.col(ts), F.col(dur).isNull(), F.col(dur))).alias("_last_end")
-    )
-    by_user = Window.partitionBy(*_USER).orderBy("_tb", "_b")
-    return last.select(*_KEYS, F.lag("_last_end").over(by_user).alias("_prev_end"))
-
+def _local_pass(
+    df: DataFrame, user: str, ts: str, dur: str, gap_ms: int, bucket_seconds: int, heavy: list | None
+) -> DataFrame:
+    """One shuffle and sort: provisional gaps, start flags and local session numbers.
 
-def _gaps(df: DataFrame, user: str, ts: str, dur: str, gap_ms: int, bucket_seconds: int) -> DataFrame:
-    """Row-level gaps, start flags and session numbers local to each bucket."""
-    rows = _with_buckets(df, user, ts, dur, bucket_seconds)
-    prev = _bucket_predecessors(rows, ts, dur)
-    joined = rows.join(prev, on=_KEYS, how="inner")
+    The first event of every bucket is provisionally a session start with an
+    unknown gap; :func:`_bucket_fixes` corrects it.
+    """
+    rows = _with_buckets(df, user, ts, dur, bucket_seconds, heavy)
     in_bucket = Window.partitionBy(*_KEYS).orderBy(*_event_order(df, ts, dur))
     peers = Window.partitionBy(*_KEYS).orderBy(F.col(ts).asc_nulls_first())
-    previous_end = F.when(F.row_number().over(in_bucket) == 1, F.col("_prev_end")).otherwise(
-        F.lag("_end").over(in_bucket)
-    )
-    with_gap = joined.withColumn("gap_ms", F.col("_start") - previous_end).withColumn(
+    gap = F.col("_start") - F.lag("_end").over(in_bucket)
+    out = rows.withColumns(
+        {
+            "_gap": gap,
+            "_first": F.row_number().over(in_bucket) == 1,
+            "_bucket_last": F.lead(F.lit(1)).over(in_bucket).isNull(),
+        }
+    ).withColumn(
         "_starts",
-        F.when(F.col("gap_ms").isNull() | (F.col("gap_ms") > F.lit(gap_ms)), 1).otherwise(0),
+        F.when(F.col("_gap").isNull() | (F.col("_gap") > F.lit(gap_ms)), 1).otherwise(0),
     )
-    return with_gap.withColumn("_local", F.sum("_starts").over(peers))
+    return out.withColumn("_local", F.sum("_starts").over(peers))
 
 
-def _bucket_offsets(local_ids: DataFrame) -> DataFrame:
-    """Per (user, bucket): session starts in earlier buckets and untimed total.
+def _bucket_fixes(buckets: DataFrame, gap_ms: int) -> DataFrame:
+    """Per (user, bucket): first-event gap, correction and global offset.
 
-    ``local_ids`` has one row per (user, bucket) with ``_n`` = the starts in
-    that bucket.
+    ``buckets`` has one row per (user, bucket) with ``_bfirst`` (earliest
+    start), ``_blast`` (end of the last event) and ``_n`` (provisional
+    starts).  A small per-user window hands each bucket its predecessor.
     """
     by_user = Window.partitionBy(*_USER).orderBy("_tb", "_b")
     earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
     whole_user = Window.partitionBy(*_USER)
-    return local_ids.select(
+    first_gap = F.col("_bfirst") - F.lag("_blast").over(by_user)
+    fixed = buckets.withColumn("_fgap", first_gap).withColumn(
+        "_adj",
+        F.when(F.col("_fgap").isNotNull() & (F.col("_fgap") <= F.lit(gap_ms)), 1).otherwise(0),
+    )
+    fixed = fixed.withColumn("_real", F.col("_n") - F.col("_adj"))
+    return fixed.select(
         *_KEYS,
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum(F.when(F.col("_tb") == 0, F.col("_n")).otherwise(0)).over(whole_user).alias("_untimed"),
+        "_fgap",
+        "_adj",
+        F.coalesce(F.sum("_real").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum(F.when(F.col("_tb") == 0, F.col("_real")).otherwise(0)).over(whole_user).alias("_untimed"),
     )
 
 
 def _global_id() -> Column:
     return (
         F.when(F.col("_tb") == 0, F.col("_untimed"))
-        .otherwise(F.col("_offset") + F.col("_local"))
+        .otherwise(F.col("_offset") + F.col("_local") - F.col("_adj"))
         .cast("long")
     )
 
 
+def _row_level(
+    df: DataFrame, user: str, ts: str, dur: str, gap_ms: int, bucket_seconds: int, heavy: list | None
+) -> DataFrame:
+    """Rows with corrected ``gap_ms`` and global ``session_id`` (plus helpers)."""
+    if heavy is None:
+        heavy = heavy_users(df, user)
+    rows = _local_pass(df, user, ts, dur, gap_ms, bucket_seconds, heavy)
+    buckets = rows.groupBy(*_KEYS).agg(
+        F.min("_start").alias("_bfirst"),
+        F.max(F.when(F.col("_bucket_last"), F.col("_end"))).alias("_blast"),
+        F.max("_local").alias("_n"),
+    )
+    fixed = rows.join(_bucket_fixes(buckets, gap_ms), on=_KEYS, how="inner")
+    return fixed.withColumns(
+        {
+            "gap_ms": F.when(F.col("_first"), F.col("_fgap")).otherwise(F.col("_gap")).cast("long"),
+            "session_id": _global_id(),
+        }
+    )
+
+
 def event_gaps(
     df: DataFrame,
     *,
@@ -125,6 +212,7 @@ def event_gaps(
     ts: str = "timestamp",
     dur: str = "duration_ms",
     bucket_seconds: int = BUCKET_SECONDS,
+    heavy: list | None = None,
 ) -> DataFrame:
     """Each event with the end of its action and the idle time before it.
 
@@ -132,12 +220,8 @@ def event_gaps(
     ``gap_ms`` (start minus the end of the user's previous event; null for a
     user's first event or when either side is unknown; may be negative).
     """
-    out = _gaps(df, user, ts, dur, SESSION_GAP_MS, bucket_seconds)
-    return out.select(
-        *df.columns,
-        F.timestamp_millis(F.col("_end")).alias("event_end"),
-        F.col("gap_ms").cast("long").alias("gap_ms"),
-    )
+    out = _row_level(df, user, ts, dur, SESSION_GAP_MS, bucket_seconds, heavy)
+    return out.select(*df.columns, F.timestamp_millis("_end").alias("event_end"), "gap_ms")
 
 
 def sessionize(
@@ -148,19 +232,15 @@ def sessionize(
     dur: str = "duration_ms",
     gap_ms: int = SESSION_GAP_MS,
     bucket_seconds: int = BUCKET_SECONDS,
+    heavy: list | None = None,
 ) -> DataFrame:
-    """Each event with ``gap_ms`` and its user's ``session_id`` (1, 2, ...)."""
-    rows = _gaps(df, user, ts, dur, gap_ms, bucket_seconds)
-    # The row-level result feeds both the per-bucket counts and the final
-    # rows; an explicit exchange lets Spark compute it once and reuse it.
-    rows = rows.repartition(*_KEYS)
-    counts = rows.groupBy(*_KEYS).agg(F.max("_local").alias("_n"))
-    out = rows.join(_bucket_offsets(counts), on=_KEYS, how="inner")
-    return out.select(
-        *df.columns,
-        F.col("gap_ms").cast("long").alias("gap_ms"),
-        _global_id().alias("session_id"),
-    )
+    """Each event with ``gap_ms`` and its user's ``session_id`` (1, 2, ...).
+
+    ``heavy`` lists the users that get fine time buckets; by default the
+    heaviest users are found with one aggregate over ``df``.
+    """
+    out = _row_level(df, user, ts, dur, gap_ms, bucket_seconds, heavy)
+    return out.select(*df.columns, "gap_ms", "session_id")
 
 
 def session_table(
@@ -172,6 +252,7 @@ def session_table(
     action: str = "action_type",
     gap_ms: int = SESSION_GAP_MS,
     bucket_seconds: int = BUCKET_SECONDS,
+    heavy: list | None = None,
 ) -> DataFrame:
     """One row per user session.
 
@@ -180,31 +261,49 @@ def session_table(
     plus inner gaps; null when no duration is known), ``events`` and
     ``actions`` (events with a known action type).
 
-    Rows are first reduced to one segment per (user, bucket, local session),
-    so the cross-bucket step handles segments rather than events.
+    Rows are reduced to segments right after the window pass, so every later
+    step handles segments rather than events.  The segments are written as a
+    table in the shared folder: both the per-bucket table and the final join
+    read it, so the window pass runs once, and a lost executor does not send
+    the job back to the raw events.
     """
-    rows = _gaps(df, user, ts, dur, gap_ms, bucket_seconds)
-    last_key = F.struct(F.col(ts), F.col(dur).isNull(), F.col(dur))
+    if heavy is None:
+        heavy = heavy_users(df, user)
+    rows = _local_pass(df, user, ts, dur, gap_ms, bucket_seconds, heavy).withColumn(
+        "_ord", _end_order(ts, dur)
+    )
     segments = rows.groupBy(*_KEYS, "_local", user).agg(
         F.sum(dur).alias("_dur"),
-        F.sum(F.when(F.col("_starts") == 0, F.col("gap_ms"))).alias("_inner"),
+        F.sum(F.when(F.col("_starts") == 0, F.col("_gap"))).alias("_inner"),
         F.count(action).alias("_actions"),
         F.count(F.lit(1)).alias("_events"),
-        F.min("_start").alias("_first"),
-        F.max_by("_end", last_key).alias("_last"),
+        F.min("_start").alias("_sfirst"),
+        F.max("_ord").alias("_sord"),
+        F.max_by("_end", "_ord").alias("_slast"),
+    )
+    segments = materialized(segments, "session-segments")
+    buckets = segments.groupBy(*_KEYS).agg(
+        F.min("_sfirst").alias("_bfirst"),
+        F.max_by("_slast", "_sord").alias("_blast"),
+        F.max("_local").alias("_n"),
     )
-    segments = segments.repartition(*_KEYS)
-    counts = segments.groupBy(*_KEYS).agg(F.max("_local").alias("_n"))
-    placed = segments.join(_bucket_offsets(counts), on=_KEYS, how="inner").withColumn(
-        "session_id", _global_id()
+    placed = segments.join(_bucket_fixes(buckets, gap_ms), on=_KEYS, how="inner")
+    continues = (F.col("_local") == 1) & (F.col("_adj") == 1)
+    placed = placed.withColumns(
+        {
+            "session_id": _global_id(),
+            "_inner": F.when(continues, F.coalesce(F.col("_inner"), F.lit(0)) + F.col("_fgap")).otherwise(
+                F.col("_inner")
+            ),
+        }
     )
     sessions = placed.groupBy(user, "session_id").agg(
         F.sum("_dur").alias("_dur"),
         F.sum("_inner").alias("_inner"),
         F.sum("_events").alias("events"),
         F.sum("_actions").alias("actions"),
-        F.min("_first").alias("_first"),
-        F.max_by("_last", F.struct("_tb", "_b")).alias("_last"),
+        F.min("_sfirst").alias("_first"),
+        F.max_by("_slast", "_sord").alias("_last"),
     )
     return sessions.select(
         user,

@@ -51,6 +51,18 @@ def local_path(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
 
 
+def materialized(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but stores columnar, compressed
+    files that later passes read with column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
