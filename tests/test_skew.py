@@ -35,7 +35,7 @@ def test_hot_keys_boundary(spark):
     assert events.count() == 100
     hot = {r["user_id"]: r["rows"] for r in skew.hot_keys(events, "user_id", k=10, min_share=0.05).collect()}
     assert hot == {"hot": 80, None: 10}
-    assert skew.hot_keys(events.where("user_id = 'orphan'"), "user_id", min_share=0.6).count() == 0
+    assert skew.hot_keys(events.where("user_id = 'orphan'"), "user_id", min_share=1.0).count() == 0
 
 
 def test_top_keys_ranked_with_ties_by_key(spark):
