@@ -267,6 +267,10 @@ def session_table(
     read it, so the window pass runs once, and a lost executor does not send
     the job back to the raw events.
     """
+    # Events tied on time and duration share start, end and session id, so
+    # per-session results do not depend on any further ordering columns;
+    # only the four columns used travel through the shuffle.
+    df = df.select(user, ts, dur, action)
     if heavy is None:
         heavy = heavy_users(df, user)
     rows = _local_pass(df, user, ts, dur, gap_ms, bucket_seconds, heavy).withColumn(

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from activity_engine.runtime import checkpointed
+from activity_engine.runtime import materialized
 
 HEAVY_HITTER_CAPACITY = 2000
 _RADIX_BITS = 16
@@ -88,11 +88,11 @@ def _ordered_bits(col: str):
 def exact_quantiles(df: DataFrame, column: str, probabilities: list[float]) -> tuple[int, list[int | None]]:
     """Exact quantiles: the smallest value with at least ``p`` of values at or below it.
 
-    The values are checkpointed once; then each of four passes groups the
+    The values are written once as a table in the shared folder; then each of four passes groups the
     candidates of every target by their next 16 bits.  Only per-prefix
     counts (at most 65,536 rows per target and pass) reach the driver.
     """
-    values = checkpointed(df.where(F.col(column).isNotNull()).select(F.col(column).cast("long").alias("v")))
+    values = materialized(df.where(F.col(column).isNotNull()).select(F.col(column).cast("long").alias("v")), "quantile-values")
     n = values.count()
     if n == 0:
         return 0, [None for _ in probabilities]

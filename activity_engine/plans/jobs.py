@@ -68,7 +68,7 @@ def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
     Returns the quarantine read back.
     """
     out = runtime.new_work_dir(spark, "csv-quarantine")
-    verdicts = runtime.checkpointed(_verdicts(spark, root))
+    verdicts = runtime.materialized(_verdicts(spark, root), "csv-verdicts")
     declared = declared_datasets(tables.dataset_columns(spark, root))
     for d in declared.values():
         good = verdicts.where((F.col("dataset") == d.name) & F.col("reason").isNull())
@@ -130,6 +130,9 @@ def write_interactions_by_date(df: DataFrame, path: str, dates: list[dt.date] |
     rows = df.withColumn("event_date", utc_date("timestamp"))
     if dates is not None:
         rows = rows.where(F.col("event_date").isin(list(dates)))
+    # Range-partition by date (then arrival time) so each task writes a few
+    # date folders, while a very busy date is still split over many tasks.
+    rows = rows.repartitionByRange("event_date", "received_at")
     write_parquet(rows, path, partition_by=["event_date"])
 
 

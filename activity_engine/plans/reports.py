@@ -308,10 +308,10 @@ def profile_merge_upsert(
 def merge_into(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge ``batch`` into the current-profile table stored at ``path``.
 
-    The merged table is checkpointed before it replaces the stored files, so
-    the overwrite never reads the files it is replacing.
+    The merged table is written to its own folder before it replaces the
+    stored files, so the overwrite never reads the files it is replacing.
     """
-    merged = runtime.checkpointed(pr.merge_profiles(spark.read.parquet(path), batch))
+    merged = runtime.materialized(pr.merge_profiles(spark.read.parquet(path), batch), "profiles-merged")
     write_parquet(merged, path)
 
 

@@ -63,16 +63,6 @@ def materialized(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where a result feeds several later passes, so that losing an executor
-    does not force recomputation from the raw tables.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def ensure_parent(path: str) -> None:
     """Create the parent folder of a local path (no-op for remote filesystems)."""
     p = local_path(path)
