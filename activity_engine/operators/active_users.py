@@ -116,6 +116,40 @@ def active_users_by_column(
     )
 
 
+def weekly_active_users(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp") -> DataFrame:
+    """Distinct non-null users per UTC calendar week (weeks start on Monday)."""
+    return (
+        df.where(F.col(ts).isNotNull())
+        .groupBy(F.date_trunc("week", utc_date(ts)).cast("date").alias("week_start"))
+        .agg(F.count_distinct(user).alias("weekly_active_users"))
+    )
+
+
+def rolling_active_users(
+    df: DataFrame, *, days: int = 30, user: str = "user_id", ts: str = "timestamp"
+) -> DataFrame:
+    """For every day with activity, distinct users active in the ``days`` days ending then.
+
+    Each distinct (user, day) pair is copied to the ``days`` days whose
+    window contains it, then pairs are deduplicated and counted; the
+    copy factor is fixed, and the deduplication is partial before the
+    shuffle, so no user or day is gathered in one place.
+    """
+    pairs = (
+        df.where(F.col(ts).isNotNull())
+        .select(F.col(user).alias("_u"), utc_date(ts).alias("_d"))
+        .distinct()
+    )
+    report_days = pairs.select(F.col("_d").alias("date")).distinct()
+    spread = pairs.where(F.col("_u").isNotNull()).select(
+        "_u", F.explode(F.sequence(F.col("_d"), F.date_add(F.col("_d"), days - 1))).alias("date")
+    )
+    counts = spread.groupBy("date").agg(F.count_distinct("_u").alias("rolling_active_users"))
+    return report_days.join(counts, "date", "left").select(
+        "date", F.coalesce(F.col("rolling_active_users"), F.lit(0)).alias("rolling_active_users")
+    )
+
+
 def stickiness(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Per month: mean DAU over the month's reported days, MAU and their ratio."""
     per_month = daily.groupBy(

@@ -76,6 +76,17 @@ SELECT CAST(year({UTC_DATE}) AS INTEGER) AS year, CAST(month({UTC_DATE}) AS INTE
   count(DISTINCT user_id) AS monthly_active_users
 FROM user_interactions WHERE {RECENT} GROUP BY 1, 2"""
 
+WEEKLY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(date_trunc('week', {UTC_DATE}) AS DATE) AS week_start, count(DISTINCT user_id) AS weekly_active_users
+FROM user_interactions WHERE {RECENT} GROUP BY 1"""
+
+ROLLING_MONTHLY_ACTIVE_USERS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT user_id, {UTC_DATE} AS d FROM user_interactions WHERE {RECENT}),
+days AS (SELECT DISTINCT d AS date FROM pairs)
+SELECT days.date, count(DISTINCT p.user_id) AS rolling_active_users
+FROM days LEFT JOIN pairs p ON p.d BETWEEN days.date - 29 AND days.date
+GROUP BY days.date"""
+
 DAU_PREVIEW_SQL = f"SELECT * FROM ({DAILY_ACTIVE_USERS_SQL}) ORDER BY date LIMIT 20"
 
 DAU_BY_COUNTRY_SQL = f"""

@@ -68,6 +68,16 @@ def monthly_active_users(spark: SparkSession, root: str, as_of: dt.date = REPORT
     return au.monthly_active_users(_recent(spark, root, as_of))
 
 
+def weekly_active_users(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Distinct users per UTC week (Monday start) over the year before ``as_of``."""
+    return au.weekly_active_users(_recent(spark, root, as_of))
+
+
+def rolling_monthly_active_users(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Per active day, distinct users in the 30 days ending that day."""
+    return au.rolling_active_users(_recent(spark, root, as_of), days=30)
+
+
 def dau_preview(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """The first twenty days of the DAU report, in date order."""
     return au.first_rows_by(daily_active_users(spark, root, as_of), ["date"], 20)

@@ -232,7 +232,7 @@ def start_daily_counts_with_watermark(
         .withWatermark("timestamp", lateness)
         .groupBy(F.window("timestamp", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", 0.01).alias("users"))
-        .select(F.to_date(F.col("w.start")).alias("date"), "events", "users")
+        .select(utc_date(F.col("w.start")).alias("date"), "events", "users")
     )
     return _start(daily, "daily_counts_with_watermark", checkpoint, trigger_once, outputMode="append", format="parquet", option=("path", sink))
 

@@ -13,6 +13,8 @@ CASES = {
     "daily_active_users": (reports.daily_active_users, report_sql.DAILY_ACTIVE_USERS_SQL),
     "monthly_active_users": (reports.monthly_active_users, report_sql.MONTHLY_ACTIVE_USERS_SQL),
     "dau_preview": (reports.dau_preview, report_sql.DAU_PREVIEW_SQL),
+    "weekly_active_users": (reports.weekly_active_users, report_sql.WEEKLY_ACTIVE_USERS_SQL),
+    "rolling_monthly_active_users": (reports.rolling_monthly_active_users, report_sql.ROLLING_MONTHLY_ACTIVE_USERS_SQL),
     "dau_by_country": (reports.dau_by_country, report_sql.DAU_BY_COUNTRY_SQL),
     "mau_by_subscription": (reports.mau_by_subscription, report_sql.MAU_BY_SUBSCRIPTION_SQL),
     "dau_by_app_version": (reports.dau_by_app_version, report_sql.DAU_BY_APP_VERSION_SQL),
