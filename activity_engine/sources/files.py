@@ -21,11 +21,14 @@ CSV_WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header line and a fixed schema (never inferred).
 
-    Columns bind by position; unparseable fields become null.
+    Every file below ``path`` is read, whatever the folder names look like
+    (no partition columns are inferred).  Columns bind by position;
+    unparseable fields become null.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("recursiveFileLookup", True)
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
         .option("mode", "PERMISSIVE")
         .csv(path)

@@ -1,0 +1,30 @@
+"""Synthetic data: reproducible on any layout and within the declared ranges."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from activity_engine.sources import synthetic as sy
+
+
+def test_same_rows_on_any_partitioning(spark):
+    one = sorted(map(tuple, sy.generate_interactions(spark, 500, seed=3, partitions=1).collect()))
+    many = sorted(map(tuple, sy.generate_interactions(spark, 500, seed=3, partitions=7).collect()))
+    assert one == many
+    assert one != sorted(map(tuple, sy.generate_interactions(spark, 500, seed=4).collect()))
+
+
+def test_values_within_ranges(spark):
+    ev = sy.generate_interactions(spark, 2000, seed=1)
+    row = ev.agg(
+        F.min("duration_ms"), F.max("duration_ms"), F.min("timestamp"), F.max("timestamp"),
+        F.count_distinct("action_type"), F.max(F.length("user_id")),
+    ).collect()[0]
+    assert sy.DURATION_MS[0] <= row[0] <= row[1] <= sy.DURATION_MS[1]
+    assert sy.EVENTS_FROM.replace(tzinfo=None) <= row[2] <= row[3] <= sy.EVENTS_TO.replace(tzinfo=None)
+    assert row[4] == len(sy.ACTION_TYPES)
+    assert row[5] <= 8
+    assert ev.where(F.col("app_version").rlike(r"^[5-7]\.[0-9]\.[0-9]$")).count() == 2000
+    users = sy.generate_users(spark, 2000, seed=1)
+    assert users.select("country").distinct().count() == len(sy.COUNTRIES)
+    assert users.where(F.col("join_date").isNull()).count() == 0
