@@ -107,7 +107,9 @@ def _with_buckets(
 ) -> DataFrame:
     """Add start/end in epoch ms and the (user, bucket) keys."""
     start = start_ms(ts)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(UNTIMED_SPREAD))
+    # Untimed events are spread by (user, duration) only, so that passes over
+    # different column subsets place every event in the same bucket.
+    spread = F.pmod(F.xxhash64(F.col(user), F.col(dur)), F.lit(UNTIMED_SPREAD))
     timed = F.col(ts).isNotNull()
     if heavy is None:
         width = F.lit(bucket_seconds)
@@ -191,7 +193,11 @@ def _row_level(
     if heavy is None:
         heavy = heavy_users(df, user)
     rows = _local_pass(df, user, ts, dur, gap_ms, bucket_seconds, heavy)
-    buckets = rows.groupBy(*_KEYS).agg(
+    # The per-bucket facts (first start, last end, number of starts) do not
+    # depend on how events tied on time and duration are ordered, so they
+    # come from a narrow pass over three columns.
+    narrow = _local_pass(df.select(user, ts, dur), user, ts, dur, gap_ms, bucket_seconds, heavy)
+    buckets = narrow.groupBy(*_KEYS).agg(
         F.min("_start").alias("_bfirst"),
         F.max(F.when(F.col("_bucket_last"), F.col("_end"))).alias("_blast"),
         F.max("_local").alias("_n"),
