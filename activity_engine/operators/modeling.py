@@ -81,13 +81,17 @@ def churn_risk(
     as_of: dt.date,
     *,
     horizon_days: int = 30,
+    holdout_percent: int = 20,
+    seed: int = 11,
     user: str = "user_id",
 ) -> DataFrame:
     """Score each user's risk of no activity in the ``horizon_days`` after ``as_of``.
 
     Trains a logistic regression on activity features before ``as_of`` and
     current profile attributes, labelled by whether the user is inactive in
-    the horizon, and returns each user's label and predicted risk.
+    the horizon.  A hash of the user id holds out ``holdout_percent`` of the
+    users from training (``held_out``), so accuracy can be measured on users
+    the model has not seen.  Returns each user's label and predicted risk.
     """
     feats = user_features(events, as_of, user=user)
     start = cutoff_timestamp(as_of, 0)
@@ -103,6 +107,7 @@ def churn_risk(
         feats.join(later, user, "left")
         .join(prof, user, "left")
         .withColumn("churned", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0))
+        .withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed), F.col(user)), F.lit(100)) < holdout_percent)
         .na.fill("unknown", subset=["device_type", "subscription_type"])
     )
     cats = ["device_type", "subscription_type"]
@@ -117,11 +122,12 @@ def churn_risk(
             LogisticRegression(featuresCol="_x", labelCol="churned", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data)
+    model = pipeline.fit(data.where(~F.col("held_out")))
     scored = model.transform(data)
     return scored.select(
         user,
         F.col("churned").cast("int").alias("churned_next_30d"),
         vector_to_array("probability")[1].alias("churn_risk"),
+        "held_out",
         *ACTIVITY_FEATURES,
     )
