@@ -9,7 +9,6 @@ setting gets a private temporary folder, which is what tests run on.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,10 +60,3 @@ def materialized(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote filesystems)."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(os.path.dirname(p) or ".", exist_ok=True)
