@@ -290,6 +290,7 @@ def session_table(
         F.min("_start").alias("_sfirst"),
         F.max("_ord").alias("_sord"),
         F.max_by("_end", "_ord").alias("_slast"),
+        F.max(F.col("_first").cast("int")).alias("_hasfirst"),
     )
     segments = materialized(segments, "session-segments")
     buckets = segments.groupBy(*_KEYS).agg(
@@ -298,7 +299,9 @@ def session_table(
         F.max("_local").alias("_n"),
     )
     placed = segments.join(_bucket_fixes(buckets, gap_ms), on=_KEYS, how="inner")
-    continues = (F.col("_local") == 1) & (F.col("_adj") == 1)
+    # The segment holding the bucket's first event gets that event's gap when
+    # it turns out not to start a session.
+    continues = (F.col("_hasfirst") == 1) & (F.col("_adj") == 1)
     placed = placed.withColumns(
         {
             "session_id": _global_id(),

@@ -127,3 +127,18 @@ def test_event_gaps_are_previous_end(spark):
     events = spark.createDataFrame(rows, SCHEMA)
     gaps = sorted((r["timestamp"], r["gap_ms"]) for r in se.event_gaps(events, bucket_seconds=1, heavy=["u"]).collect())
     assert [g for _, g in gaps] == [None, 10_000 - 4_000_000, 2_000_000 - 11_000]
+
+
+def test_first_event_tied_with_a_start_keeps_its_gap(spark):
+    # A very negative duration makes the tied event after it a session start.
+    rows = [
+        ("neg", at(0), "view", 400),
+        ("neg", at(1), "view", -2_000_000),
+        ("neg", at(1), "view", 500),
+        ("neg", at(1), "edit", 700),
+    ]
+    events = spark.createDataFrame(rows, SCHEMA)
+    for bucket in (1, 3600):
+        table = se.session_table(events, bucket_seconds=bucket, heavy=["neg"])
+        got = {(r["user_id"], r["session_id"]): (r["session_ms"], r["events"], r["actions"]) for r in table.collect()}
+        assert got == brute_force_sessions(rows)
