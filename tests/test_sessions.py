@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -106,13 +107,13 @@ def _random_rows(seed, n):
     for _ in range(n):
         sec = None if rnd.random() < 0.05 else rnd.choice([0, 1, 2, 1799, 1800, 1801, 3600]) + rnd.randint(0, 20000)
         ts = None if sec is None else T0 + dt.timedelta(seconds=sec, microseconds=rnd.choice([0, 500000]))
-        dur = None if rnd.random() < 0.1 else rnd.choice([0, -1, 1000, 1_800_000, 5_000_000, rnd.randint(0, 100000)])
+        dur = None if rnd.random() < 0.1 else rnd.choice([0, -1, -2_000_000, 1000, 1_800_000, 5_000_000, rnd.randint(0, 100000)])
         action = None if rnd.random() < 0.1 else "view"
         rows.append((rnd.choice(users), ts, action, dur))
     return rows
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(seed=st.integers(0, 10_000), bucket=st.sampled_from([1, 60, 3600, 86400]), heavy=st.booleans())
 def test_session_table_matches_brute_force(spark, seed, bucket, heavy):
     rows = _random_rows(seed, 60)
@@ -142,3 +143,39 @@ def test_first_event_tied_with_a_start_keeps_its_gap(spark):
         table = se.session_table(events, bucket_seconds=bucket, heavy=["neg"])
         got = {(r["user_id"], r["session_id"]): (r["session_ms"], r["events"], r["actions"]) for r in table.collect()}
         assert got == brute_force_sessions(rows)
+
+
+def brute_force_rows(rows):
+    """Per event: (user, time, action, duration, gap_ms, session_id) by the definition."""
+    out = []
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r[0], []).append(r)
+    for user, evs in by_user.items():
+        evs = sorted(
+            evs,
+            key=lambda r: (r[1] is not None, r[1] or T0, r[3] is None, r[3] or 0, r[2] is None, r[2] or ""),
+        )
+        info, prev_end = [], None
+        for i, (_, ts, _, dur) in enumerate(evs):
+            start = None if ts is None else math.floor(ts.timestamp()) * 1000
+            gap = None if i == 0 or start is None or prev_end is None else start - prev_end
+            info.append((gap, gap is None or gap > 1_800_000))
+            prev_end = None if start is None or dur is None else start + dur
+        for i, (u, ts, action, dur) in enumerate(evs):
+            sid = sum(1 for j, o in enumerate(evs) if info[j][1] and (o[1] is None or (ts is not None and o[1] <= ts)))
+            out.append((u, ts, action, dur, info[i][0], sid))
+    return Counter(out)
+
+
+@settings(max_examples=10, deadline=None)
+@given(seed=st.integers(0, 10_000), bucket=st.sampled_from([1, 60, 3600]), heavy=st.booleans())
+def test_sessionize_rows_match_brute_force(spark, seed, bucket, heavy):
+    rows = _random_rows(seed, 50)
+    events = spark.createDataFrame(rows, SCHEMA)
+    out = se.sessionize(events, bucket_seconds=bucket, heavy=["a", None] if heavy else [])
+    got = Counter(
+        (r["user_id"], r["timestamp"] and r["timestamp"].replace(tzinfo=dt.timezone.utc), r["action_type"], r["duration_ms"], r["gap_ms"], r["session_id"])
+        for r in out.collect()
+    )
+    assert got == brute_force_rows(rows)
