@@ -249,7 +249,7 @@ def sessionize(
     return out.select(*df.columns, "gap_ms", "session_id")
 
 
-def session_table(
+def session_segments(
     df: DataFrame,
     *,
     user: str = "user_id",
@@ -260,29 +260,21 @@ def session_table(
     bucket_seconds: int = BUCKET_SECONDS,
     heavy: list | None = None,
 ) -> DataFrame:
-    """One row per user session.
-
-    Columns: user, ``session_id``, ``session_start`` (earliest start),
-    ``last_end`` (end of the session's last event), ``session_ms`` (durations
-    plus inner gaps; null when no duration is known), ``events`` and
-    ``actions`` (events with a known action type).
+    """Events reduced to segments: one row per (user, bucket, local session).
 
-    Rows are reduced to segments right after the window pass, so every later
-    step handles segments rather than events.  The segments are written as a
-    table in the shared folder: both the per-bucket table and the final join
-    read it, so the window pass runs once, and a lost executor does not send
-    the job back to the raw events.
+    A segment carries its events' duration sum, inner gaps, counts, first
+    start and last end, and whether it holds its bucket's first event.
+    ``heavy=None`` gives every user ``bucket_seconds`` buckets, a layout that
+    does not change as data grows (used by incremental maintenance).
     """
     # Events tied on time and duration share start, end and session id, so
     # per-session results do not depend on any further ordering columns;
     # only the four columns used travel through the shuffle.
     df = df.select(user, ts, dur, action)
-    if heavy is None:
-        heavy = heavy_users(df, user)
     rows = _local_pass(df, user, ts, dur, gap_ms, bucket_seconds, heavy).withColumn(
         "_ord", _end_order(ts, dur)
     )
-    segments = rows.groupBy(*_KEYS, "_local", user).agg(
+    return rows.groupBy(*_KEYS, "_local", user).agg(
         F.sum(dur).alias("_dur"),
         F.sum(F.when(F.col("_starts") == 0, F.col("_gap"))).alias("_inner"),
         F.count(action).alias("_actions"),
@@ -292,7 +284,16 @@ def session_table(
         F.max_by("_end", "_ord").alias("_slast"),
         F.max(F.col("_first").cast("int")).alias("_hasfirst"),
     )
-    segments = materialized(segments, "session-segments")
+
+
+def sessions_from_segments(
+    segments: DataFrame, *, user: str = "user_id", gap_ms: int = SESSION_GAP_MS
+) -> DataFrame:
+    """Sessions from a complete set of segments of the users present.
+
+    Columns as :func:`session_table`.  Every segment of a user must be
+    present, since session ids count the starts of all earlier buckets.
+    """
     buckets = segments.groupBy(*_KEYS).agg(
         F.min("_sfirst").alias("_bfirst"),
         F.max_by("_slast", "_sord").alias("_blast"),
@@ -329,6 +330,45 @@ def session_table(
     )
 
 
+def session_table(
+    df: DataFrame,
+    *,
+    user: str = "user_id",
+    ts: str = "timestamp",
+    dur: str = "duration_ms",
+    action: str = "action_type",
+    gap_ms: int = SESSION_GAP_MS,
+    bucket_seconds: int = BUCKET_SECONDS,
+    heavy: list | None = None,
+) -> DataFrame:
+    """One row per user session.
+
+    Columns: user, ``session_id``, ``session_start`` (earliest start),
+    ``last_end`` (end of the session's last event), ``session_ms`` (durations
+    plus inner gaps; null when no duration is known), ``events`` and
+    ``actions`` (events with a known action type).
+
+    Rows are reduced to segments right after the window pass, so every later
+    step handles segments rather than events.  The segments are written as a
+    table in the shared folder: both the per-bucket table and the final join
+    read it, so the window pass runs once, and a lost executor does not send
+    the job back to the raw events.  ``heavy`` defaults to the heaviest
+    users of ``df``, found with one aggregate.
+    """
+    if heavy is None:
+        heavy = heavy_users(df, user)
+    segments = session_segments(
+        df, user=user, ts=ts, dur=dur, action=action, gap_ms=gap_ms, bucket_seconds=bucket_seconds, heavy=heavy
+    )
+    return sessions_from_segments(materialized(segments, "session-segments"), user=user, gap_ms=gap_ms)
+
+
+def segment_day(bucket_seconds: int = BUCKET_SECONDS) -> Column:
+    """UTC day of a timed segment (null for untimed ones), for uniform buckets."""
+    day = F.floor(F.col("_b") * F.lit(bucket_seconds) / F.lit(86400)).cast("int")
+    return F.when(F.col("_tb") == 1, F.date_from_unix_date(day))
+
+
 def session_metrics(sessions: DataFrame, *, user: str = "user_id") -> DataFrame:
     """Per session: length in ms and seconds, action count and event count."""
     return sessions.select(

@@ -8,13 +8,13 @@ stops, which is how backfills and tests drive them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from activity_engine.functions.time import utc_date
 from activity_engine.operators.profiles import current_profiles, merge_profiles
-from activity_engine.operators.sessions import session_table
+from activity_engine.operators.sessions import segment_day, session_segments, sessions_from_segments
 from activity_engine.schemas import EVENT_COLUMNS, INTERACTION_CSV_SCHEMA
 from activity_engine.sources.csv_lines import line_verdicts, parse_csv_lines
 from activity_engine.sources.files import write_parquet
@@ -147,23 +147,55 @@ def start_profile_upsert(
 
 
 def start_session_metrics(
-    events: DataFrame, store: str, sink: str, checkpoint: str, *, trigger_once: bool = False
+    events: DataFrame,
+    store: str,
+    sink: str,
+    checkpoint: str,
+    *,
+    user_parts: int = USER_PARTITIONS,
+    days_per_partition: int = 1,
+    trigger_once: bool = False,
 ) -> StreamingQuery:
     """Keep per-session metrics current, revising sessions hit by late events.
 
-    Raw events are appended to ``store`` partitioned by a hash of the user
-    id.  Each micro-batch recomputes sessions only for the user partitions
-    it touched and replaces those partitions of ``sink``, so a late event
-    can merge or split sessions that were already reported.
+    Three tables, each rewritten per partition so that a replayed
+    micro-batch changes nothing:
+
+    * ``store/events``: raw events by event period (``days_per_partition``
+      UTC days);
+    * ``store/segments``: session segments by user part and period; a batch
+      recomputes only the periods its events fall in, reading only those
+      periods of events;
+    * ``sink``: session metrics by user part; a batch rebuilds the parts of
+      its users from their segments, so a late event can merge or split
+      sessions that were already reported.
+
+    ``user_parts`` and ``days_per_partition`` size the recompute units to
+    the data volume; results do not depend on them.  Every user gets hourly
+    buckets here, so an event's segment never moves as the data grows.
     """
 
+    def period(day: Column) -> Column:
+        return F.date_from_unix_date(
+            (F.floor(F.unix_date(day) / F.lit(days_per_partition)) * F.lit(days_per_partition)).cast("int")
+        )
+
+    def part() -> Column:
+        return F.pmod(F.xxhash64("user_id"), F.lit(user_parts))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tagged = batch.withColumn("_part", F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTITIONS)))
-        write_parquet(tagged, f"{store}/batch={batch_id}", partition_by=["_part"])
-        parts = [r[0] for r in tagged.select("_part").distinct().collect()]
-        history = spark.read.parquet(store).where(F.col("_part").isin(parts))
-        sessions = session_table(history.drop("_part", "batch"))
+        dated = batch.withColumn("_period", period(utc_date("timestamp")))
+        write_parquet(dated, f"{store}/events/batch={batch_id}", partition_by=["_period"])
+        periods = [r[0] for r in dated.select("_period").distinct().collect()]
+        parts = [r[0] for r in batch.select(part()).distinct().collect()]
+        history = spark.read.parquet(f"{store}/events").where(_in(F.col("_period"), periods))
+        segments = session_segments(history.drop("batch", "_period")).withColumns(
+            {"_period": period(segment_day()), "_part": part()}
+        )
+        write_parquet(segments, f"{store}/segments", partition_by=["_part", "_period"])
+        mine = spark.read.parquet(f"{store}/segments").where(F.col("_part").isin(parts))
+        sessions = sessions_from_segments(mine.drop("_part", "_period"))
         metrics = sessions.select(
             "user_id",
             "session_id",
@@ -171,13 +203,20 @@ def start_session_metrics(
             (F.col("session_ms") / F.lit(1000)).alias("session_duration_sec"),
             F.col("actions").alias("actions_per_session"),
             "events",
-            F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTITIONS)).alias("_part"),
+            part().alias("_part"),
         )
         write_parquet(metrics, sink, partition_by=["_part"])
 
     return _start(events, "session_metrics", checkpoint, trigger_once, foreachBatch=write)
 
 
+def _in(col: Column, values: list) -> Column:
+    """``col`` is one of ``values``, where a None value matches null."""
+    known = [v for v in values if v is not None]
+    cond = col.isin(known) if known else F.lit(False)
+    return cond | col.isNull() if None in values else cond
+
+
 def start_sessions_with_watermark(
     events: DataFrame,
     sink: str,
