@@ -54,22 +54,17 @@ def monthly_active_users(df: DataFrame, *, user: str = "user_id", ts: str = "tim
 def active_users_by_grain(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp") -> DataFrame:
     """Daily and monthly active users in one table: ``grain``, ``period_start``.
 
-    Both reports come from one deduplicated (day, user) set, so the input is
-    scanned and shuffled once.
+    Each row contributes one (day, user) and one (month, user) pair to a
+    single distinct count, so the input is read and parsed once for both
+    reports and deduplicated map-side before the shuffle.
     """
-    pairs = (
-        df.where(F.col(ts).isNotNull())
-        .select(utc_date(ts).alias("date"), F.col(user).alias("_u"))
-        .groupBy("date", "_u")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    daily = pairs.groupBy("date").agg(F.count("_u").alias("active_users")).select(
-        F.lit("day").alias("grain"), F.col("date").alias("period_start"), "active_users"
+    dated = df.where(F.col(ts).isNotNull()).select(F.col(user).alias("_u"), utc_date(ts).alias("_d"))
+    periods = F.array(
+        F.struct(F.lit("day").alias("grain"), F.col("_d").alias("period_start")),
+        F.struct(F.lit("month").alias("grain"), month_start("_d").alias("period_start")),
     )
-    monthly = pairs.groupBy(month_start("date").alias("period_start")).agg(
-        F.count_distinct("_u").alias("active_users")
-    ).select(F.lit("month").alias("grain"), "period_start", "active_users")
-    return daily.unionByName(monthly)
+    both = dated.select("_u", F.explode(periods).alias("_p")).select("_p.grain", "_p.period_start", "_u")
+    return both.groupBy("grain", "period_start").agg(F.count_distinct("_u").alias("active_users"))
 
 
 def active_users_by_attribute(
