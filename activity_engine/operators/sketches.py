@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from fractions import Fraction
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -96,7 +97,8 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float]) -> t
     n = values.count()
     if n == 0:
         return 0, [None for _ in probabilities]
-    ranks = [max(1, math.ceil(p * n - 1e-9)) for p in probabilities]
+    # Exact rational arithmetic: p * n must round up without float error.
+    ranks = [max(1, math.ceil(Fraction(str(p)) * n)) for p in probabilities]
     prefixes = [0 for _ in ranks]
     below = [0 for _ in ranks]
     bits = _ordered_bits("v")
