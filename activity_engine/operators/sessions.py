@@ -105,8 +105,12 @@ def _is_heavy(user: str, heavy: list) -> Column:
 def _with_buckets(
     df: DataFrame, user: str, ts: str, dur: str, bucket_seconds: int, heavy: list | None
 ) -> DataFrame:
-    """Add start/end in epoch ms and the (user, bucket) keys."""
-    start = start_ms(ts)
+    """Shuffle rows by (user, bucket) and add start/end in epoch ms.
+
+    Only the key columns are computed before the exchange, and the user id
+    travels once (inside the key); start, end and the user id are derived
+    after it, which keeps the shuffled rows narrow.
+    """
     # Untimed events are spread by (user, duration) only, so that passes over
     # different column subsets place every event in the same bucket.
     spread = F.pmod(F.xxhash64(F.col(user), F.col(dur)), F.lit(UNTIMED_SPREAD))
@@ -116,15 +120,21 @@ def _with_buckets(
     else:
         width = F.when(_is_heavy(user, heavy), F.lit(bucket_seconds)).otherwise(F.lit(COARSE_BUCKET_SECONDS))
     bucket = F.when(timed, F.floor(F.unix_seconds(F.col(ts)) / width)).otherwise(spread)
-    return df.withColumns(
+    keyed = df.withColumns(
         {
-            "_start": start,
-            "_end": start + F.col(dur),
             "_un": F.col(user).isNull(),
             "_uk": F.coalesce(F.col(user), F.lit("")),
             "_tb": F.when(timed, F.lit(1)).otherwise(F.lit(0)),
             "_b": F.coalesce(bucket.cast("long"), F.lit(0).cast("long")),
         }
+    ).drop(user)
+    start = start_ms(ts)
+    return keyed.repartition(*_KEYS).withColumns(
+        {
+            user: F.when(F.col("_un"), F.lit(None).cast("string")).otherwise(F.col("_uk")),
+            "_start": start,
+            "_end": start + F.col(dur),
+        }
     )
 
 
