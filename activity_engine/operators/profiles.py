@@ -41,24 +41,44 @@ def latest_user_profile(profiles: DataFrame, user: str = "user_id") -> DataFrame
     return _pick_newest(profiles.where(F.col(user).isNotNull()), user)
 
 
+VERSION_BUCKET_SECONDS = 86400
+
+
+def _with_next_time(df: DataFrame, user: str, time_col: str, order: list[Column]) -> DataFrame:
+    """Add ``_next``: the ``time_col`` of the user's next row in ``order``.
+
+    Rows are windowed per (user, day of ``time_col``), and the last row of a
+    day takes the earliest time of the user's next day with rows, from a
+    small per-(user, day) table, so no user's whole history meets in one task.
+    """
+    day = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(VERSION_BUCKET_SECONDS)).cast("long")
+    keyed = df.withColumn("_day", day)
+    within = keyed.withColumn("_next", F.lead(time_col).over(Window.partitionBy(user, "_day").orderBy(*order)))
+    days = keyed.groupBy(user, "_day").agg(F.min(time_col).alias("_first"))
+    after = days.select(
+        user, "_day", F.lead("_first").over(Window.partitionBy(user).orderBy("_day")).alias("_after")
+    )
+    joined = within.join(after, [user, "_day"], "inner")
+    return joined.withColumn("_next", F.coalesce(F.col("_next"), F.col("_after"))).drop("_day", "_after")
+
+
 def user_profile_history(profiles: DataFrame, user: str = "user_id") -> DataFrame:
     """Every distinct version with ``valid_from``/``valid_to`` and ``is_current``.
 
-    Versions are ordered by ``updated_at`` then the attributes; a user has a
-    handful of versions, so the per-user window is small.
+    Versions are ordered by ``updated_at`` then the attributes; each is
+    valid until the next version's ``updated_at``.
     """
     versions = profiles.where(F.col(user).isNotNull() & F.col("updated_at").isNotNull()).dropDuplicates(
         [user, *PROFILE_ATTRIBUTES, "updated_at"]
     )
     order = [F.col("updated_at").asc()] + [F.col(c).asc_nulls_last() for c in PROFILE_ATTRIBUTES]
-    w = Window.partitionBy(user).orderBy(*order)
-    nxt = F.lead("updated_at").over(w)
-    return versions.select(
+    linked = _with_next_time(versions, user, "updated_at", order)
+    return linked.select(
         user,
         *PROFILE_ATTRIBUTES,
         F.col("updated_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        F.col("_next").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
     )
 
 
@@ -101,12 +121,12 @@ def profile_as_of_intervals(profiles: DataFrame, user: str = "user_id") -> DataF
     winners = clean.groupBy(user, "updated_at").agg(
         F.min_by(F.struct(*PROFILE_ATTRIBUTES), F.struct(*_preference(updated_first=False))).alias("_p")
     )
-    w = Window.partitionBy(user).orderBy("updated_at")
-    return winners.select(
+    linked = _with_next_time(winners, user, "updated_at", [F.col("updated_at").asc()])
+    return linked.select(
         user,
         *[F.col(f"_p.{c}").alias(c) for c in PROFILE_ATTRIBUTES],
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
+        F.col("_next").alias("valid_to"),
     )
 
 
