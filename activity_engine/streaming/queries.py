@@ -18,6 +18,7 @@ from activity_engine.operators.sessions import segment_day, session_segments, se
 from activity_engine.schemas import EVENT_COLUMNS, INTERACTION_CSV_SCHEMA
 from activity_engine.sources.csv_lines import line_verdicts, parse_csv_lines
 from activity_engine.sources.files import write_parquet
+from activity_engine.streaming.sources import number_lines
 
 HOT_SHARE = 0.05
 USER_PARTITIONS = 64
@@ -277,9 +278,9 @@ def start_daily_counts_with_watermark(
 
 
 def start_csv_ingest(
-    lines: DataFrame, table: str, quarantine: str, checkpoint: str, *, trigger_once: bool = False
+    lines: DataFrame, root: str, table: str, quarantine: str, checkpoint: str, *, trigger_once: bool = False
 ) -> StreamingQuery:
-    """Load newly landed interaction CSV files into the typed table.
+    """Load newly landed interaction CSV files (landing folder ``root``) into the typed table.
 
     Each micro-batch writes every parsed row (unparseable fields null) to
     the table and a copy of its bad lines, with their reason, to the
@@ -287,7 +288,8 @@ def start_csv_ingest(
     replaces, so every file's rows land exactly once.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(raw: DataFrame, batch_id: int) -> None:
+        batch = number_lines(raw, root)
         verdicts = line_verdicts(batch, INTERACTION_CSV_SCHEMA).withColumn(
             "dataset", F.lit("user_interactions")
         )
