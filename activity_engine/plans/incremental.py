@@ -42,11 +42,18 @@ class CsvFileLoader:
         self.schema = schema
 
     def pending(self, lines: DataFrame) -> DataFrame:
-        """Lines of files not recorded in the ledger."""
+        """Lines of files not recorded in the ledger.
+
+        The ledger is compared with the distinct file names first, so the
+        line-level step is a semi join with the (usually few) new files,
+        which Spark broadcasts or splits adaptively when one file is huge.
+        """
         done = _readable(self.spark, self.ledger)
         if done is None:
             return lines
-        return lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
+        files = lines.select("file_name").distinct()
+        new_files = files.join(done.select("file_name"), "file_name", "left_anti")
+        return lines.join(new_files, "file_name", "left_semi")
 
     def write_files(self, lines: DataFrame) -> DataFrame:
         """Parse and write the pending files; return their names (not yet recorded)."""
