@@ -264,16 +264,19 @@ def start_daily_counts_with_watermark(
     """Events and distinct users per event-time day, final once the watermark passes.
 
     A day is emitted once, when the watermark (latest event time minus
-    ``lateness``) passes its end; later rows for it are dropped.  Distinct
-    users are estimated with HyperLogLog++ so state per day is fixed-size.
+    ``lateness``) passes its end; later rows for it are dropped.  Counts are
+    exact: a first aggregation keeps one counter per (open day, user), a
+    second sums them per day, and both states are purged as days close.
     """
-    daily = (
+    per_user = (
         events.where(F.col("timestamp").isNotNull())
         .withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", 0.01).alias("users"))
-        .select(utc_date(F.col("w.start")).alias("date"), "events", "users")
+        .groupBy(F.window("timestamp", "1 day").alias("w"), "user_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    daily = per_user.groupBy("w").agg(
+        F.sum("_n").alias("events"), F.count("user_id").alias("users")
+    ).select(utc_date(F.col("w.start")).alias("date"), "events", "users")
     return _start(daily, "daily_counts_with_watermark", checkpoint, trigger_once, outputMode="append", format="parquet", option=("path", sink))
 
 
