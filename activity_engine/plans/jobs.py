@@ -80,7 +80,7 @@ def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Per CSV file: data lines by validation outcome and whether the header matches."""
-    spark_lines = tables.csv_lines(spark, root)
+    lines = tables.csv_lines(spark, root)
     declared = declared_datasets(tables.dataset_columns(spark, root))
     headers = spark.createDataFrame(
         [(d.name, ",".join(f.name for f in d.schema.fields)) for d in declared.values()],
@@ -93,8 +93,8 @@ def csv_validation_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("reason") == "field_count", 1)).alias("field_count_lines"),
         F.count(F.when(F.col("reason") == "bad_value", 1)).alias("bad_value_lines"),
     )
-    files = spark_lines.select("file_name", "dataset").distinct()
-    firsts = spark_lines.where(F.col("line_no") == 1).join(F.broadcast(headers), "dataset", "left")
+    files = lines.select("file_name", "dataset").distinct()
+    firsts = lines.where(F.col("line_no") == 1).join(F.broadcast(headers), "dataset", "left")
     header_ok = header_matches(firsts, F.col("_expected"))
     report = files.join(counts, "file_name", "left").join(header_ok, "file_name", "left")
     zero = F.lit(0).cast("long")
