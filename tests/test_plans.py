@@ -26,3 +26,14 @@ def test_sessions_shuffle_events_once_without_python(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
     window_inputs = plan.count("Exchange hashpartitioning(_un")
     assert window_inputs >= 1
+
+
+def test_join_strategies_are_the_requested_ones(spark):
+    from activity_engine.plans import jobs
+
+    root = data_dir("sf0.001")
+    broadcast = _plan(jobs.skew_join_job(spark, root))
+    merge = _plan(jobs.skew_join_optimized_job(spark, root))
+    assert "BroadcastHashJoin" in broadcast and "SortMergeJoin" not in broadcast
+    assert "SortMergeJoin" in merge
+    assert "hashpartitioning(user_id" in merge and ", 75)" in merge
