@@ -53,3 +53,17 @@ def test_unknown_dataset_fails_before_writing(spark):
     with pytest.raises(ValueError, match="unknown datasets: nope"):
         jobs.convert_datasets(spark, tables.csv_lines(spark, root), tables.dataset_columns(spark, root), out, ["user_metadata", "nope"])
     assert not os.path.exists(runtime.local_path(out))
+
+
+def test_month_law_on_the_tables(spark):
+    from activity_engine.plans import reports
+
+    root = data_dir("odd")
+    daily = reports.daily_active_users(spark, root).collect()
+    monthly = {(r["year"], r["month"]): r["monthly_active_users"] for r in reports.monthly_active_users(spark, root).collect()}
+    by_month: dict = {}
+    for r in daily:
+        by_month.setdefault((r["date"].year, r["date"].month), []).append(r["daily_active_users"])
+    assert by_month.keys() == monthly.keys()
+    for key, counts in by_month.items():
+        assert max(counts) <= monthly[key] <= sum(counts)
