@@ -136,3 +136,27 @@ def top_pages_daily(df: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("date").orderBy(F.desc("rows"), F.asc("page_id"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("date", "rank", "page_id", "rows")
+
+
+def page_dwell_time(df: DataFrame, *, accuracy: int = 10_000) -> DataFrame:
+    """Per page: actions, total time spent, approximate median and 90th percentile.
+
+    Only known, non-negative durations count as time spent.  Percentiles use
+    a mergeable quantile sketch per page (rank error ``1/accuracy``), so a
+    very popular page never needs all its durations in one task.
+    """
+    timed = df.where(F.col("page_id").isNotNull())
+    spent = F.when(F.col("duration_ms") >= 0, F.col("duration_ms"))
+    return timed.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.count(spent).alias("timed_actions"),
+        F.sum(spent).alias("total_ms"),
+        F.percentile_approx(spent, [0.5, 0.9], accuracy).alias("_q"),
+    ).select(
+        "page_id",
+        "actions",
+        "timed_actions",
+        "total_ms",
+        F.col("_q")[0].alias("median_ms"),
+        F.col("_q")[1].alias("p90_ms"),
+    )

@@ -386,6 +386,11 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return qa.column_null_profile(tables.interactions(spark, root))
 
 
+def page_dwell_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: actions, total time spent and typical time per action."""
+    return qa.page_dwell_time(tables.interactions(spark, root))
+
+
 def top_pages_daily(spark: SparkSession, root: str) -> DataFrame:
     """The ten most visited pages per UTC day."""
     return qa.top_pages_daily(tables.interactions(spark, root))
