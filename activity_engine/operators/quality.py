@@ -138,7 +138,7 @@ def top_pages_daily(df: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("date", "rank", "page_id", "rows")
 
 
-def page_dwell_time(df: DataFrame, *, accuracy: int = 10_000) -> DataFrame:
+def page_dwell_time(df: DataFrame, *, accuracy: int = 1_000) -> DataFrame:
     """Per page: actions, total time spent, approximate median and 90th percentile.
 
     Only known, non-negative durations count as time spent.  Percentiles use
