@@ -160,13 +160,15 @@ def salted_join(
     strategy: str = "merge",
     partitions: int | None = None,
     condition: Column | None = None,
+    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Join ``events`` to ``dim`` on ``key`` with hot keys spread over salt buckets.
 
     Equal to the plain join on ``key`` (``how`` is ``inner`` or ``left``)
     for any hot list.  ``strategy``: ``merge`` shuffles both sides on
     (key, salt); ``broadcast`` ships ``dim`` to every task when it passes the
-    size check and falls back to ``merge`` otherwise.  ``partitions``
+    size check (``broadcast_limit_bytes``) and falls back to ``merge``
+    otherwise; ``auto`` leaves the choice to Spark.  ``partitions``
     hash-partitions both sides that many ways first.  ``condition`` is an
     extra predicate over the ``_e``/``_d`` aliased sides (used by the as-of
     join).
@@ -180,12 +182,13 @@ def salted_join(
     if partitions:
         left = left.repartition(partitions, key, "_salt").alias("_e")
         right = right.repartition(partitions, "_k", "_salt").alias("_d")
-    if strategy == "broadcast" and fits_broadcast(right):
+    if strategy not in ("broadcast", "merge", "auto"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    if strategy == "broadcast" and fits_broadcast(right, broadcast_limit_bytes):
         right = F.broadcast(right).alias("_d")
-    elif strategy == "merge":
+    elif strategy in ("broadcast", "merge"):
+        # A dimension too large to broadcast is shuffled and merge-joined.
         right = right.hint("merge").alias("_d")
-    elif strategy not in ("broadcast", "auto"):
-        raise ValueError(f"unknown strategy {strategy!r}")
     cond = (F.col(f"_e.{key}") == F.col("_d._k")) & (F.col("_e._salt") == F.col("_d._salt"))
     if condition is not None:
         cond = cond & condition

@@ -92,3 +92,17 @@ def test_salted_join_property(spark, keys, buckets, hot_count):
     joined = skew.salted_join(events, users, "user_id", hot)
     got = Counter(tuple(r) for r in joined.select("user_id", "n", "country").collect())
     assert got == _plain(events, users)
+
+
+def test_broadcast_falls_back_to_merge_when_too_large(spark):
+    events, users = _events(spark), _users(spark)
+    hot = skew.plan_hot_keys(events, "user_id", k=2, min_share=0.0)
+    joined = skew.salted_join(events, users, "user_id", hot, strategy="broadcast", broadcast_limit_bytes=1)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    assert Counter(tuple(r) for r in joined.select("user_id", "n", "country").collect()) == _plain(events, users)
+
+
+def test_unknown_strategy_is_rejected(spark):
+    with pytest.raises(ValueError):
+        skew.salted_join(_events(spark), _users(spark), "user_id", [], strategy="hash")
