@@ -179,3 +179,13 @@ def test_sessionize_rows_match_brute_force(spark, seed, bucket, heavy):
         for r in out.collect()
     )
     assert got == brute_force_rows(rows)
+
+
+def test_heavy_user_detection_feeds_fine_buckets(spark):
+    rows = _random_rows(7, 80) + [(None, at(100 + i), "view", 1000) for i in range(40)]
+    events = spark.createDataFrame(rows, SCHEMA)
+    heavy = se.heavy_users(events, k=2, min_rows=2)
+    assert len(heavy) == 2 and None in heavy
+    table = se.session_table(events, bucket_seconds=60, heavy=heavy)
+    got = {(r["user_id"], r["session_id"]): (r["session_ms"], r["events"], r["actions"]) for r in table.collect()}
+    assert got == brute_force_sessions(rows)
