@@ -138,25 +138,32 @@ def top_pages_daily(df: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("date", "rank", "page_id", "rows")
 
 
-def page_dwell_time(df: DataFrame, *, accuracy: int = 1_000) -> DataFrame:
-    """Per page: actions, total time spent, approximate median and 90th percentile.
-
-    Only known, non-negative durations count as time spent.  Percentiles use
-    a mergeable quantile sketch per page (rank error ``1/accuracy``), so a
-    very popular page never needs all its durations in one task.
+def page_dwell_time(df: DataFrame) -> DataFrame:
+    """Per page: actions, total time spent, exact median and 90th percentile.
+
+    Only known, non-negative durations count as time spent; a percentile is
+    the smallest duration with at least that share of the page's timed
+    actions at or below it.  Rows are first reduced to (page, duration)
+    counts, so the per-page running count walks distinct durations, not
+    rows, however popular a page is.
     """
-    timed = df.where(F.col("page_id").isNotNull())
-    spent = F.when(F.col("duration_ms") >= 0, F.col("duration_ms"))
-    return timed.groupBy("page_id").agg(
+    spent = df.where(F.col("page_id").isNotNull()).select(
+        "page_id", F.when(F.col("duration_ms") >= 0, F.col("duration_ms")).alias("_d")
+    )
+    totals = spent.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("actions"),
-        F.count(spent).alias("timed_actions"),
-        F.sum(spent).alias("total_ms"),
-        F.percentile_approx(spent, [0.5, 0.9], accuracy).alias("_q"),
-    ).select(
-        "page_id",
-        "actions",
-        "timed_actions",
-        "total_ms",
-        F.col("_q")[0].alias("median_ms"),
-        F.col("_q")[1].alias("p90_ms"),
+        F.count("_d").alias("timed_actions"),
+        F.sum("_d").alias("total_ms"),
+    )
+    values = spent.where(F.col("_d").isNotNull()).groupBy("page_id", "_d").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy("page_id").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
+    cum = values.withColumn("_cum", F.sum("_c").over(running)).join(
+        totals.select("page_id", "timed_actions"), "page_id", "inner"
+    )
+    quantiles = cum.groupBy("page_id").agg(
+        F.min(F.when(F.col("_cum") * 2 >= F.col("timed_actions"), F.col("_d"))).alias("median_ms"),
+        F.min(F.when(F.col("_cum") * 10 >= F.col("timed_actions") * 9, F.col("_d"))).alias("p90_ms"),
+    )
+    return totals.join(quantiles, "page_id", "left").select(
+        "page_id", "actions", "timed_actions", "total_ms", "median_ms", "p90_ms"
     )

@@ -338,3 +338,16 @@ FROM user_interactions WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL GRO
 HOT_KEY_MONITOR_SQL = """
 WITH f AS (SELECT user_id, count(*) AS rows FROM user_interactions GROUP BY 1)
 SELECT user_id, rows, rows > 0.05 * (SELECT sum(rows) FROM f) AS hot FROM f"""
+
+PAGE_DWELL_TIME_SQL = """
+WITH s AS (SELECT page_id, CASE WHEN duration_ms >= 0 THEN duration_ms END AS d
+           FROM user_interactions WHERE page_id IS NOT NULL),
+t AS (SELECT page_id, count(*) AS actions, count(d) AS timed_actions, sum(d) AS total_ms FROM s GROUP BY 1),
+v AS (SELECT page_id, d, count(*) AS c FROM s WHERE d IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT page_id, d, sum(c) OVER (PARTITION BY page_id ORDER BY d
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM v),
+q AS (SELECT c.page_id, min(c.d) FILTER (WHERE c.cum * 2 >= t.timed_actions) AS median_ms,
+        min(c.d) FILTER (WHERE c.cum * 10 >= t.timed_actions * 9) AS p90_ms
+      FROM c JOIN t ON c.page_id = t.page_id GROUP BY 1)
+SELECT t.page_id, t.actions, t.timed_actions, CAST(t.total_ms AS BIGINT) AS total_ms, q.median_ms, q.p90_ms
+FROM t LEFT JOIN q ON t.page_id = q.page_id"""

@@ -106,19 +106,3 @@ def test_segments_cover_every_user_once(spark, root):
     assert sorted(means) == list(range(len(means)))
     assert means[0] == min(means.values())
 
-
-def test_page_dwell_time_within_rank_error(spark, root):
-    rows = tables.interactions(spark, root).where("page_id IS NOT NULL").select("page_id", "duration_ms").collect()
-    by_page: dict = {}
-    for page, dur in rows:
-        by_page.setdefault(page, []).append(dur)
-    got = {r["page_id"]: r for r in reports.page_dwell_time(spark, root).collect()}
-    assert got.keys() == by_page.keys()
-    for page, durs in by_page.items():
-        spent = sorted(d for d in durs if d is not None and d >= 0)
-        r = got[page]
-        assert r["actions"] == len(durs) and r["timed_actions"] == len(spent)
-        assert r["total_ms"] == (sum(spent) if spent else None)
-        if len(spent) >= 50:
-            lo, hi = spent.index(r["median_ms"]) + 1, len(spent) - spent[::-1].index(r["median_ms"])
-            assert lo - 0.01 * len(spent) - 1 <= 0.5 * len(spent) <= hi + 0.01 * len(spent) + 1

@@ -51,6 +51,7 @@ CASES = {
     "clock_outliers": (reports.clock_outliers, report_sql.CLOCK_OUTLIERS_SQL),
     "column_null_profile": (reports.column_null_profile, report_sql.COLUMN_NULL_PROFILE_SQL),
     "top_pages_daily": (reports.top_pages_daily, report_sql.TOP_PAGES_DAILY_SQL),
+    "page_dwell_time": (reports.page_dwell_time, report_sql.PAGE_DWELL_TIME_SQL),
     "parse_interaction_csv": (jobs.parse_interaction_csv, job_sql.PARSE_INTERACTION_CSV_SQL),
     "parse_metadata_csv": (jobs.parse_metadata_csv, job_sql.PARSE_METADATA_CSV_SQL),
     "csv_quarantine": (jobs.csv_quarantine, job_sql.CSV_QUARANTINE_SQL),
