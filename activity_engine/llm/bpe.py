@@ -25,7 +25,9 @@ from pyspark.sql import types as T
 from activity_engine.llm.byte_level import WORD_PATTERN, read_vocabulary
 
 #: Entries after which a worker's memory of words, or of token pairs, starts afresh.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 500_000
+#: Rows that a worker turns into one result batch.
+BATCH_ROWS = 500
 
 
 class PrefixEncoder(dict):
@@ -132,6 +134,13 @@ def _token_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), "u1"), np.cumsum(lengths) - lengths, lengths
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BATCH_ROWS``, so that results stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def _replaced(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     """The batch without any column called ``name`` (in any letter case), then ``column``."""
     kept = [i for i, n in enumerate(batch.schema.names) if n.lower() != name.lower()]
@@ -158,7 +167,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", output: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        for batch in batches:
+        for batch in _small(batches):
             texts = batch.column(batch.schema.names.index(text))
             ids = [encoder.encode(t.as_py() or "") for t in texts]
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype="i4")
@@ -178,7 +187,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", output: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, starts, lengths = _token_table(tokenizer)
-        for batch in batches:
+        for batch in _small(batches):
             texts = []
             for row in batch.column(batch.schema.names.index(ids)):
                 row_ids = row.values.to_numpy() if row.is_valid else np.empty(0, "i4")
