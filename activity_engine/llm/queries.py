@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_engine.llm import bpe, chat, neighbours, sharding, token_counts
+from activity_engine.llm import bpe, chat, near_duplicates, neighbours, sharding, token_counts
 
 #: The tokenizer file within the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -86,3 +86,8 @@ def with_token_ids(docs: DataFrame) -> DataFrame:
         .withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit("")))
         .drop("decoded")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
