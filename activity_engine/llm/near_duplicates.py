@@ -35,7 +35,8 @@ class ChosenPaths:
     percent: smallest similarity (intersection over union) of a link.
     trees: independent trees, each starting from a minwise token of its own.
     tokens: minwise tokens per document, of which nodes choose.
-    small: members up to which all pairs of a node are compared.
+    small: members up to which the promising pairs of a node are compared one by one.
+    medium: members up to which one task compares all full sets of a node at once.
     branches: tokens that a crowded node branches on.
     depth: levels after which nodes are compared whatever their size.
     """
@@ -44,6 +45,7 @@ class ChosenPaths:
     trees: int = 10
     tokens: int = 32
     small: int = 32
+    medium: int = 3000
     branches: int = 2
     depth: int = 16
 
@@ -128,6 +130,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def links_among(
+    sets: list[np.ndarray], components: np.ndarray, percent: int, columns: int = 2048
+) -> list[tuple[int, int]]:
+    """Positions of similar sets that connect different components, as few as connect them all.
+
+    A matrix marks which set has which shared shingle; its product with itself
+    counts what every two sets have in common.
+    """
+    sizes = np.array([len(s) for s in sets], "f4")
+    owner = np.repeat(np.arange(len(sets)), sizes.astype("i8"))
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    owner, place = owner[shared[place]], (np.cumsum(shared) - 1)[place[shared[place]]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    common = np.zeros((len(sets), len(sets)), "f4")
+    for start in range(0, int(shared.sum()), columns):
+        low, high = np.searchsorted(place, (start, start + columns))
+        marks = np.zeros((len(sets), columns), "f4")
+        marks[owner[low:high], place[low:high] - start] = 1
+        common += marks @ marks.T
+    names, links = components.copy(), []
+    for i, (size, row) in enumerate(zip(sizes, common, strict=True)):
+        similar = np.flatnonzero(100 * row >= percent * (size + sizes - row))
+        others, first = np.unique(names[similar], return_index=True)
+        for other, j in zip(others, similar[first], strict=True):
+            if other != names[i]:
+                links.append((i, j))
+                names[names == other] = names[i]
+    return links
+
+
+def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the components of each node, from all its full sets."""
+
+    def run(node: pa.Table) -> pa.Table:
+        classes = node.column("class").to_numpy()
+        full = [np.frombuffer(s.as_buffer(), "u8") for s in node.column("shingles")]
+        found = np.array(links_among(full, node.column("component").to_numpy(), percent), "i8").reshape(-1, 2)
+        return pa.table({"a": classes[found[:, 0]], "b": classes[found[:, 1]]})
+
+    rows = members.select("node", "class", "component").join(sets, "class")
+    return rows.groupBy("node").applyInArrow(run, "a long, b long")
+
+
 def _promising(a: str, b: str, how: ChosenPaths) -> Column:
     """Whether sizes and minwise tokens leave a pair a chance (four standard deviations) to be similar."""
     limit = how.percent / 100
@@ -222,23 +269,25 @@ def near_duplicates(
     nodes = members.select("node", "class")
     for level in range(how.depth + 1):
         members = materialized(_members(nodes, classes, components), "members")
-        few = (F.col("members") <= how.small) | F.lit(level == how.depth)
-        pairs = _with_each_other(members.where(few), how)
+        last = F.lit(level == how.depth)
+        large = F.col("members") > how.medium
+        pairs = _with_each_other(members.where((F.col("members") <= how.small) | (large & last)), how)
+        compared = _compared(members.where(~large & (F.col("members") > how.small)), sets, how.percent)
         chosen = [
             F.xxhash64("node", F.lit(i), F.get("mins", F.pmod(F.xxhash64("node", F.lit(i)), F.lit(how.tokens)).cast("int")))
             for i in range(how.branches)
         ]
-        children = members.where(~few).select("class", F.explode(F.array(*chosen)).alias("node"))
-        crowd = children.isEmpty()
-        if not crowd:
+        children = members.where(large & ~last).select("class", F.explode(F.array(*chosen)).alias("node"))
+        done = children.isEmpty()
+        if not done:
             nodes = materialized(children.distinct(), "tree-nodes")
             grown = _members(nodes, classes, components)
-            pairs = pairs.unionByName(_with_first(grown.where(F.col("members") > how.small), classes, how))
-        found = materialized(_confirmed(pairs, sets, how.percent), "confirmed")
+            pairs = pairs.unionByName(_with_first(grown.where(large), classes, how))
+        found = materialized(_confirmed(pairs, sets, how.percent).unionByName(compared), "confirmed")
         if not found.isEmpty():
             known = components.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
             components = connected_components(known.unionByName(found))
-        if crowd:
+        if done:
             break
 
     joined = smallest.join(components.withColumnRenamed("vertex", "class"), "class", "left").withColumn(
