@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_engine.llm import bpe, chat, near_duplicates, neighbours, sharding, token_counts
+from activity_engine.llm import bpe, chat, near_duplicates, neighbours, sharding, token_counts, toxicity
 
 #: The tokenizer file within the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -15,6 +15,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
 #: Text bytes per shard, as much as a data loader reads at once.
 SHARD_BYTES = 16 << 20
+#: Documents with at least this toxicity are rejected.
+TOXIC_SCORE = 0.7
 #: Neighbours reported per query vector.
 NEIGHBOURS = 20
 
@@ -91,3 +93,25 @@ def with_token_ids(docs: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept for testing and never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The model learned from the labels that aren't held out."""
+    return toxicity.fit(docs, labels.where(~held_out()))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, and whether it would be rejected."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, _table(spark, folder, "labels"))
+    return toxicity.score(docs, model, output="score").select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
