@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_engine.llm import bpe, chat, near_duplicates, neighbours, sharding, token_counts, toxicity
+from activity_engine.llm import bpe, chat, decontamination, near_duplicates, neighbours, repeated_lines, sharding, token_counts, toxicity
 
 #: The tokenizer file within the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -115,3 +115,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one already holds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.remove_repeated_lines(docs)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold, all documents searched."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def text_length(docs: DataFrame) -> Column:
+    """Characters of each text in the type of ``n_chars``; null for a null text."""
+    return F.char_length("text").cast(docs.schema["n_chars"].dataType)
