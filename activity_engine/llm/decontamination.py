@@ -96,8 +96,10 @@ def find_leaks(
     )
     texts = docs.select(F.col(doc_id).alias("doc"), key, F.col(text).alias("text"))
     window = F.slice("words", F.col("begin") + 1, F.col("length"))
+    per_text = begins.groupBy("key").agg(F.collect_list(F.struct("length", "begin")).alias("begins"))
+    # Leaks grow with the documents, so they are merged in, never broadcast.
     windows = (
-        texts.join(begins.groupBy("key").agg(F.collect_list(F.struct("length", "begin")).alias("begins")), "key")
+        texts.join(per_text.hint("merge"), "key")
         .select("doc", "key", _words(F.col("text")).alias("words"), "begins")
         .select("doc", "key", "words", F.inline("begins"))
         .select("doc", "key", "length", "begin", window.alias("words"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from activity_engine.runtime import materialized
 
-#: Lines end at a line break, sentences also at a space after a full stop.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+#: Lines end at a line break, and sentences at the space after a full stop,
+#: unless that comes within 20 characters of the last: very short ones stay together.
+LINE_ENDS = r"(?:(?<=\n)|(?<=[.!?] )(?<=[^.!?\n]{20}[.!?] ))(?!\z)"
 #: Shortest repeated run that is removed.
 MIN_WORDS = 25
 
@@ -31,12 +32,8 @@ def _row_key(doc_id: str, text: str) -> Column:
 
 def _later(places: DataFrame) -> DataFrame:
     """The places whose run also starts elsewhere, with ``later``: whether one of those is earlier."""
-    shared = (
-        places.groupBy("name")
-        .agg(F.min(F.struct("doc", "key", "pos")).alias("first"), F.count("*").alias("times"))
-        .where("times > 1")
-        .select("name", "first")
-    )
+    firsts = places.groupBy("name").agg(F.min(F.struct("doc", "key", "pos")).alias("first"), F.count("*").alias("times"))
+    shared = firsts.where("times > 1").select("name", "first")
     return places.join(shared, "name").withColumn("later", F.struct("doc", "key", "pos") > F.col("first")).drop("first")
 
 
@@ -53,9 +50,11 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_
         "key",
         "pos",
         F.xxhash64(F.btrim("line", F.lit(" \n\r\t")), F.lit(1)).alias("name"),
-        F.size(F.split(F.trim("line"), " ")).alias("words"),
+        (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"),
     )
     lines = materialized(lines, "lines")
+    often = lines.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
+    lines = materialized(lines.join(often, "name"), "shared-lines")
     places = materialized(_later(lines).withColumn("last", F.col("words")), "repeated-lines")
     runs = [places.where(F.col("later") & (F.col("words") >= min_words)).select("key", "pos", (F.col("pos") + 1).alias("end"))]
     length = 1
