@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_engine.functions.time import cutoff_timestamp, month_start, utc_date
@@ -125,24 +125,29 @@ def rolling_active_users(
 ) -> DataFrame:
     """For every day with activity, distinct users active in the ``days`` days ending then.
 
-    Each distinct (user, day) pair is copied to the ``days`` days whose
-    window contains it, then pairs are deduplicated and counted; the
-    copy factor is fixed, and the deduplication is partial before the
-    shuffle, so no user or day is gathered in one place.
+    A user's active day covers the days up to their next active day, ``days``
+    of them at most, so each user covers a date once.  Adding where cover
+    begins and subtracting where it ends leaves one row per date to sum up.
     """
     pairs = (
         df.where(F.col(ts).isNotNull())
         .select(F.col(user).alias("_u"), utc_date(ts).alias("_d"))
         .distinct()
     )
+    following = F.lead("_d").over(Window.partitionBy("_u").orderBy("_d"))
+    cover = pairs.where(F.col("_u").isNotNull()).select("_d", F.least(F.date_add("_d", days), following).alias("_end"))
+    changes = cover.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("_d").alias("date"), F.lit(1).alias("_change")),
+                F.struct(F.col("_end").alias("date"), F.lit(-1).alias("_change")),
+            )
+        )
+    ).unionByName(pairs.select(F.col("_d").alias("date"), F.lit(0).alias("_change")).distinct())
     report_days = pairs.select(F.col("_d").alias("date")).distinct()
-    spread = pairs.where(F.col("_u").isNotNull()).select(
-        "_u", F.explode(F.sequence(F.col("_d"), F.date_add(F.col("_d"), days - 1))).alias("date")
-    )
-    counts = spread.groupBy("date").agg(F.count_distinct("_u").alias("rolling_active_users"))
-    return report_days.join(counts, "date", "left").select(
-        "date", F.coalesce(F.col("rolling_active_users"), F.lit(0)).alias("rolling_active_users")
-    )
+    counts = changes.groupBy("date").agg(F.sum("_change").alias("_change"))
+    running = counts.select("date", F.sum("_change").over(Window.orderBy("date")).alias("rolling_active_users"))
+    return running.join(report_days, "date", "left_semi")
 
 
 def stickiness(daily: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def churn_risk(
     """Score each user's risk of no activity in the ``horizon_days`` after ``as_of``.
 
     Trains a logistic regression on activity features before ``as_of`` and
-    current profile attributes, labelled by whether the user is inactive in
+    the profile as recorded by then, labelled by whether the user is inactive in
     the horizon.  A hash of the user id holds out ``holdout_percent`` of the
     users from training (``held_out``), so accuracy can be measured on users
     the model has not seen.  Returns each user's label and predicted risk.
@@ -102,7 +102,9 @@ def churn_risk(
         .distinct()
         .withColumn("_active", F.lit(1))
     )
-    prof = latest_user_profile(profiles, user).select(user, "device_type", "subscription_type")
+    # Versions recorded later would tell the model about the time it predicts.
+    known = profiles.where(F.col("updated_at") < start)
+    prof = latest_user_profile(known, user).select(user, "device_type", "subscription_type")
     data = (
         feats.join(later, user, "left")
         .join(prof, user, "left")

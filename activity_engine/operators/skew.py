@@ -11,7 +11,6 @@ driver.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HOT_BUCKETS = 10
-TARGET_ROWS_PER_BUCKET = 2_000_000
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
@@ -71,23 +69,10 @@ def plan_hot_keys(
     k: int = 10,
     min_share: float = 0.05,
     buckets: int = HOT_BUCKETS,
-    target_rows_per_bucket: int | None = TARGET_ROWS_PER_BUCKET,
 ) -> list[HotKey]:
-    """Collect the hot keys (at most ``k`` rows) with a bucket count for each.
-
-    A key gets at least ``buckets`` buckets, and more when it holds more than
-    ``buckets * target_rows_per_bucket`` rows, so a bucket's size stays
-    bounded however large the key grows.  ``target_rows_per_bucket=None``
-    gives every hot key exactly ``buckets`` buckets.
-    """
+    """Collect the hot keys (at most ``k`` rows) each to be spread over ``buckets`` buckets."""
     rows = hot_keys(df, key, k=k, min_share=min_share).collect()
-    out = []
-    for r in rows:
-        n = buckets
-        if target_rows_per_bucket:
-            n = max(buckets, math.ceil(r["rows"] / target_rows_per_bucket))
-        out.append(HotKey(r[key], int(r["rows"]), n))
-    return out
+    return [HotKey(r[key], int(r["rows"]), buckets) for r in rows]
 
 
 def _matches(col: Column, value: object) -> Column:

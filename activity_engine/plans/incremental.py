@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 from activity_engine.functions.time import utc_date
 from activity_engine.schemas import INTERACTION_CSV_SCHEMA
 from activity_engine.sources.csv_lines import parse_csv_lines
-from activity_engine.sources.files import write_parquet
-
-
-def _readable(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+from activity_engine.sources.files import stored_table, write_parquet
 
 
 class CsvFileLoader:
@@ -48,7 +41,7 @@ class CsvFileLoader:
         line-level step is a semi join with the (usually few) new files,
         which Spark broadcasts or splits adaptively when one file is huge.
         """
-        done = _readable(self.spark, self.ledger)
+        done = stored_table(self.spark, self.ledger)
         if done is None:
             return lines
         files = lines.select("file_name").distinct()
@@ -69,10 +62,8 @@ class CsvFileLoader:
 
     def run(self, lines: DataFrame) -> None:
         """Load every file not loaded by an earlier completed run."""
-        files = self.write_files(lines)
-        # Record from the written table, so only files that really landed count.
-        written = self.spark.read.parquet(self.table).select(F.col("_file").alias("file_name")).distinct()
-        self.record(files.join(written, "file_name", "left_semi"))
+        # A file of only a header has no rows but is loaded all the same.
+        self.record(self.write_files(lines))
 
     def read(self) -> DataFrame:
         """The loaded rows, with file name and line number."""

@@ -81,8 +81,8 @@ SELECT CAST(date_trunc('week', {UTC_DATE}) AS DATE) AS week_start, count(DISTINC
 FROM user_interactions WHERE {RECENT} GROUP BY 1"""
 
 ROLLING_MONTHLY_ACTIVE_USERS_SQL = f"""
-WITH pairs AS (SELECT DISTINCT user_id, {UTC_DATE} AS d FROM user_interactions WHERE {RECENT}),
-days AS (SELECT DISTINCT d AS date FROM pairs)
+WITH pairs AS (SELECT DISTINCT user_id, {UTC_DATE} AS d FROM user_interactions WHERE "timestamp" IS NOT NULL),
+days AS (SELECT DISTINCT {UTC_DATE} AS date FROM user_interactions WHERE {RECENT})
 SELECT days.date, count(DISTINCT p.user_id) AS rolling_active_users
 FROM days LEFT JOIN pairs p ON p.d BETWEEN days.date - 29 AND days.date
 GROUP BY days.date"""

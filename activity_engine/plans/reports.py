@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_engine import runtime
-from activity_engine.functions.time import utc_date
+from activity_engine.functions.time import cutoff_timestamp, utc_date
 from activity_engine.operators import active_users as au
 from activity_engine.operators import profiles as pr
 from activity_engine.operators import quality as qa
@@ -74,8 +74,13 @@ def weekly_active_users(spark: SparkSession, root: str, as_of: dt.date = REPORT_
 
 
 def rolling_monthly_active_users(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
-    """Per active day, distinct users in the 30 days ending that day."""
-    return au.rolling_active_users(_recent(spark, root, as_of), days=30)
+    """Per active day of the year before ``as_of``, distinct users in the 30 days ending that day.
+
+    The first days also count users of the 29 days before that year.
+    """
+    events = au.recent_events(tables.interactions(spark, root), as_of, days=365 + 29)
+    rolling = au.rolling_active_users(events, days=30)
+    return rolling.where(F.col("date") >= F.to_date(cutoff_timestamp(as_of, 365)))
 
 
 def dau_preview(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
@@ -281,7 +286,7 @@ def hot_pages(spark: SparkSession, root: str) -> DataFrame:
 def salt_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every interaction with its salt bucket (hot user ids over ten buckets)."""
     events = tables.interactions(spark, root)
-    hot = skew.plan_hot_keys(events, "user_id", k=10, min_share=0.05, buckets=10, target_rows_per_bucket=None)
+    hot = skew.plan_hot_keys(events, "user_id", k=10, min_share=0.05, buckets=10)
     return skew.salt_keys(events, "user_id", hot)
 
 

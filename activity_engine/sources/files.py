@@ -7,11 +7,12 @@ contain.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from activity_engine.sources.csv_lines import CSV_OPTIONS, parse_csv_lines
+from activity_engine.sources.csv_lines import CSV_OPTIONS
 
 # Microsecond timestamps in UTC: the form CSV exports are written in, and one
 # of the forms accepted on read.
@@ -102,6 +103,21 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType
     write_parquet(read_csv(spark, src, schema), dst)
 
 
-def csv_lines_to_parquet(lines: DataFrame, schema: T.StructType, dst: str) -> None:
-    """Convert export lines of one dataset to Parquet with the declared schema."""
-    write_parquet(parse_csv_lines(lines, schema, keep_position=False), dst)
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path is missing or holds no files.
+
+    Any other failure to read it is raised: a table that can't be read just
+    now must not be taken for one that was never written.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ended, as the marker file tells that Spark leaves then."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)

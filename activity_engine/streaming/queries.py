@@ -17,7 +17,7 @@ from activity_engine.operators.profiles import current_profiles, merge_profiles
 from activity_engine.operators.sessions import segment_day, session_segments, sessions_from_segments
 from activity_engine.schemas import EVENT_COLUMNS, INTERACTION_CSV_SCHEMA
 from activity_engine.sources.csv_lines import line_verdicts, parse_csv_lines
-from activity_engine.sources.files import write_parquet
+from activity_engine.sources.files import is_complete, stored_table, write_parquet
 from activity_engine.streaming.sources import number_lines
 
 HOT_SHARE = 0.05
@@ -81,12 +81,15 @@ def start_hot_key_monitor(
     return _start(counts, "hot_key_monitor", checkpoint, trigger_once, outputMode="complete", foreachBatch=write)
 
 
-def _readable(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+def _event_timed(events: DataFrame) -> DataFrame:
+    """Timed events with ``event_time``, never after the event was received.
+
+    A client clock set ahead would else move the watermark past all that other
+    clients still send.
+    """
+    return events.where(F.col("timestamp").isNotNull()).withColumn(
+        "event_time", F.least("timestamp", "received_at")
+    )
 
 
 def _event_key_match(left: str, right: str):
@@ -110,7 +113,7 @@ def start_dedupe(events: DataFrame, sink: str, checkpoint: str, *, trigger_once:
         spark = batch.sparkSession
         first = batch.groupBy(*EVENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
         first = first.withColumn("event_date", utc_date("timestamp"))
-        seen = _readable(spark, sink)
+        seen = stored_table(spark, sink)
         if seen is not None:
             dates = [r[0] for r in first.select("event_date").distinct().collect()]
             seen = seen.where(F.col("event_date").isin([d for d in dates if d is not None]) | (
@@ -136,8 +139,8 @@ def start_profile_upsert(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = f"{table.rstrip('/')}_batch_{batch_id}"
-        if _readable(spark, staged) is None:
-            stored = _readable(spark, table)
+        if not is_complete(spark, staged):
+            stored = stored_table(spark, table)
             merged = current_profiles(batch) if stored is None else merge_profiles(stored, batch)
             write_parquet(merged, staged)
         # The merged batch is complete before the table is replaced, so a
@@ -237,10 +240,10 @@ def start_sessions_with_watermark(
         (F.lit(1800) + F.coalesce(F.greatest(F.col("duration_ms"), F.lit(0)), F.lit(0)) / 1000).cast("long").cast("string"),
         F.lit(" seconds"),
     )
-    timed = events.where(F.col("timestamp").isNotNull())
     sessions = (
-        timed.withWatermark("timestamp", lateness)
-        .groupBy(F.session_window("timestamp", gap).alias("w"), "user_id")
+        _event_timed(events)
+        .withWatermark("event_time", lateness)
+        .groupBy(F.session_window("event_time", gap).alias("w"), "user_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count("action_type").alias("actions"),
@@ -269,9 +272,9 @@ def start_daily_counts_with_watermark(
     second sums them per day, and both states are purged as days close.
     """
     per_user = (
-        events.where(F.col("timestamp").isNotNull())
-        .withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", "1 day").alias("w"), "user_id")
+        _event_timed(events)
+        .withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", "1 day").alias("w"), "user_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     daily = per_user.groupBy("w").agg(

@@ -64,7 +64,7 @@ def test_left_salted_join_keeps_every_event(spark):
 def test_salt_spreads_a_hot_key_evenly(spark):
     rows = [("bot", i) for i in range(5000)] + [("x", i) for i in range(100)]
     df = spark.createDataFrame(rows, EVENTS)
-    hot = skew.plan_hot_keys(df, "user_id", k=10, min_share=0.05, buckets=10, target_rows_per_bucket=None)
+    hot = skew.plan_hot_keys(df, "user_id", k=10, min_share=0.05, buckets=10)
     salted = skew.salt_keys(df, "user_id", hot)
     per_bucket = {r["salt"]: r["count"] for r in salted.where("user_id = 'bot'").groupBy("salt").count().collect()}
     assert set(per_bucket) == set(range(10))
@@ -72,11 +72,11 @@ def test_salt_spreads_a_hot_key_evenly(spark):
     assert salted.where("user_id = 'x'").where("salt != 0").count() == 0
 
 
-def test_bucket_count_grows_with_key_size(spark):
+def test_bucket_count_is_a_parameter_whatever_the_key_size(spark):
     rows = [("bot", i) for i in range(3000)]
     df = spark.createDataFrame(rows, EVENTS)
-    (h,) = skew.plan_hot_keys(df, "user_id", k=1, min_share=0.0, buckets=4, target_rows_per_bucket=100)
-    assert h.buckets == 30
+    (h,) = skew.plan_hot_keys(df, "user_id", k=1, min_share=0.0, buckets=4)
+    assert h.buckets == 4
 
 
 @settings(max_examples=6, deadline=None)
