@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from activity_engine.runtime import materialized
 
-#: Lines end at a line break, and sentences at the space after a full stop,
-#: unless that comes within 20 characters of the last: very short ones stay together.
-LINE_ENDS = r"(?:(?<=\n)|(?<=[.!?] )(?<=[^.!?\n]{20}[.!?] ))(?!\z)"
+#: A line goes up to a line break, or to the space after a sentence of 20
+#: characters or more: shorter sentences stay with the next one.
+LINE = r"(?!\z)(?: ?+[^.!?\n]{0,19}+[.!?]|[^.!?\n]*+[.!?](?! ))*+(?:[^.!?\n]++[.!?] |[^.!?\n]*+(?:\n|\z))"
 #: Shortest repeated run that is removed.
 MIN_WORDS = 25
 
 
 def _lines(text: Column) -> Column:
-    return F.split(text, LINE_ENDS)
+    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
 
 
 def _row_key(doc_id: str, text: str) -> Column:
@@ -64,19 +64,19 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_
         second = F.max(F.struct("name", "words", "last")).over(ahead)
         doubled = places.withColumn("second", second).where("second is not null")
         length *= 2
-        places = materialized(
-            _later(
-                doubled.select(
-                    "doc",
-                    "key",
-                    "pos",
-                    F.xxhash64("name", "second.name", F.lit(length)).alias("name"),
-                    (F.col("words") + F.col("second.words")).alias("words"),
-                    F.col("second.last").alias("last"),
-                )
+        # Written before it is used twice, so that the window runs once.
+        doubled = materialized(
+            doubled.select(
+                "doc",
+                "key",
+                "pos",
+                F.xxhash64("name", "second.name", F.lit(length)).alias("name"),
+                (F.col("words") + F.col("second.words")).alias("words"),
+                F.col("second.last").alias("last"),
             ),
-            "repeated-runs",
+            "doubled-runs",
         )
+        places = materialized(_later(doubled), "repeated-runs")
         in_document = Window.partitionBy("key").orderBy("pos")
         joined = places.where("later").withColumn("run", F.col("pos") - F.row_number().over(in_document))
         runs.append(
