@@ -9,9 +9,8 @@ over timestamps, so events sharing a timestamp share a session id.
 
 Skew.  A single account can hold a large share of all events, and a window
 partitioned by user would put its whole timeline into one task.  Each user's
-timeline is therefore cut into time buckets: one hour for the heaviest
-users (the top ``HEAVY_USERS`` by row count, a bounded list) and one week for
-everybody else, whose timelines are small by construction:
+timeline is therefore cut into time buckets of one hour.  (A caller that knows
+its heavy users may name them; everybody else then gets buckets of one week.)
 
 1. rows are shuffled once by (user, bucket); one sort and window pass
    computes gaps inside each bucket, treating each bucket's first event as
@@ -200,8 +199,6 @@ def _row_level(
     df: DataFrame, user: str, ts: str, dur: str, gap_ms: int, bucket_seconds: int, heavy: list | None
 ) -> DataFrame:
     """Rows with corrected ``gap_ms`` and global ``session_id`` (plus helpers)."""
-    if heavy is None:
-        heavy = heavy_users(df, user)
     rows = _local_pass(df, user, ts, dur, gap_ms, bucket_seconds, heavy)
     # The per-bucket facts (first start, last end, number of starts) do not
     # depend on how events tied on time and duration are ordered, so they
@@ -252,8 +249,7 @@ def sessionize(
 ) -> DataFrame:
     """Each event with ``gap_ms`` and its user's ``session_id`` (1, 2, ...).
 
-    ``heavy`` lists the users that get fine time buckets; by default the
-    heaviest users are found with one aggregate over ``df``.
+    ``heavy`` lists the users that get fine time buckets, by default all.
     """
     out = _row_level(df, user, ts, dur, gap_ms, bucket_seconds, heavy)
     return out.select(*df.columns, "gap_ms", "session_id")
@@ -362,11 +358,9 @@ def session_table(
     step handles segments rather than events.  The segments are written as a
     table in the shared folder: both the per-bucket table and the final join
     read it, so the window pass runs once, and a lost executor does not send
-    the job back to the raw events.  ``heavy`` defaults to the heaviest
-    users of ``df``, found with one aggregate.
+    the job back to the raw events.  ``heavy`` lists the users that get
+    fine time buckets, by default all.
     """
-    if heavy is None:
-        heavy = heavy_users(df, user)
     segments = session_segments(
         df, user=user, ts=ts, dur=dur, action=action, gap_ms=gap_ms, bucket_seconds=bucket_seconds, heavy=heavy
     )

@@ -1,8 +1,7 @@
 """Bounded-memory summaries: heavy hitters and quantiles.
 
-``approx_top_keys`` keeps a Misra-Gries summary of at most ``capacity``
-counters per task and merges the summaries with an aggregate, so memory is
-fixed however many keys and rows there are.  ``exact_quantiles`` finds exact
+``approx_top_keys`` uses Spark's frequent-items sketch, whose memory is fixed
+however many keys and rows there are.  ``exact_quantiles`` finds exact
 order statistics by radix selection: a few aggregate passes, each returning
 at most 65,536 (prefix, count) rows, narrow each target rank to one value.
 """
@@ -10,12 +9,8 @@ at most 65,536 (prefix, count) rows, narrow each target rank to one value.
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 from fractions import Fraction
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +20,6 @@ HEAVY_HITTER_CAPACITY = 2000
 _RADIX_BITS = 16
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], key: str, capacity: int) -> Iterator[pd.DataFrame]:
-    counts = pd.Series(dtype="int64")
-    null_count = 0
-    for pdf in batches:
-        col = pdf[key]
-        null_count += int(col.isna().sum())
-        batch = col.dropna().value_counts()
-        counts = counts.add(batch, fill_value=0).astype("int64")
-        if len(counts) > capacity:
-            # Weighted Misra-Gries step: subtract the (capacity+1)-th largest
-            # count from every counter and drop those that reach zero.
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-    out = pd.DataFrame({key: counts.index.astype(object), "approx_rows": counts.values.astype("int64")})
-    if null_count:
-        out = pd.concat([out, pd.DataFrame({key: [None], "approx_rows": [null_count]})])
-    yield out
-
-
 def approx_top_keys(
     df: DataFrame,
     key: str = "user_id",
@@ -54,21 +30,15 @@ def approx_top_keys(
 ) -> DataFrame:
     """Up to ``k`` heaviest keys with estimated row counts, in one pass.
 
-    Each task summarises its rows with ``capacity`` counters; a key's
-    estimate is the sum of its counters, which undercounts by at most
-    ``rows / (capacity + 1)`` overall.  Null keys are counted exactly.  Keys
-    whose estimate is below ``min_share`` of all rows are not reported.
+    An estimate is off by at most ``rows / capacity``.  Null is a key of its
+    own.  Keys that may hold less than ``min_share`` of all rows are not reported.
     """
-    # Ship this module's code with the task so executors need no install.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    schema = f"{key} string, approx_rows long"
-    summaries = df.select(key).mapInPandas(lambda it: _misra_gries(it, key, capacity), schema)
-    merged = summaries.groupBy(key).agg(F.sum("approx_rows").alias("approx_rows"))
-    total = df.agg(F.count(F.lit(1)).cast("double")).scalar()
+    # The sketch's error is 3.5 rows in each (tracked items / 0.75), so four times the capacity keeps the bound.
+    found = df.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(`{key}`, {k}, {4 * capacity})").alias("top"))
     return (
-        merged.where(F.col("approx_rows") >= F.lit(min_share) * total)
-        .orderBy(F.desc("approx_rows"), F.col(key).asc_nulls_last())
-        .limit(k)
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= F.col("total") * F.lit(min_share + 1 / capacity))
+        .select(F.col("item").alias(key), F.col("count").alias("approx_rows"))
     )
 
 

@@ -115,24 +115,21 @@ def _replicate(dim: DataFrame, key: str, hot: list[HotKey]) -> DataFrame:
     return dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - F.lit(1))))
 
 
-def _field_width(dtype: T.DataType) -> int:
-    """Estimated bytes of one value in Spark's row format."""
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return 8 + 32
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        return 8 + 64
-    return 8
-
-
 def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether ``df`` is provably small enough to broadcast.
+    """Whether ``df`` is small enough to broadcast, by the measured size of its rows.
 
-    Counts rows (one aggregate) and multiplies by the schema's estimated row
-    width; the check runs before any broadcast is planned.
+    Strings and binaries count with their real length, nested values with
+    that of their JSON form, and every field with 8 bytes more.
     """
-    width = sum(_field_width(f.dataType) for f in df.schema.fields) + 16
-    limit_rows = max(1, limit_bytes // width)
-    return df.limit(limit_rows + 1).count() <= limit_rows
+    size = F.lit(16 + 8 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        value = F.col(field.name)
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            value = F.to_json(F.struct(value))
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            continue
+        size = size + F.coalesce(F.octet_length(value), F.lit(0))
+    return (df.agg(F.sum(size)).first()[0] or 0) <= limit_bytes
 
 
 def salted_join(

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from activity_engine.operators import skew
 
@@ -106,3 +107,10 @@ def test_broadcast_falls_back_to_merge_when_too_large(spark):
 def test_unknown_strategy_is_rejected(spark):
     with pytest.raises(ValueError):
         skew.salted_join(_events(spark), _users(spark), "user_id", [], strategy="hash")
+
+
+def test_broadcast_size_counts_real_text_lengths(spark):
+    long_texts = spark.range(1000).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    assert not skew.fits_broadcast(long_texts)
+    assert skew.fits_broadcast(long_texts.limit(10))
+    assert skew.fits_broadcast(long_texts.limit(0))
