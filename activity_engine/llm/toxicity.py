@@ -120,18 +120,23 @@ def with_features(docs: DataFrame, terms: tuple[str, ...], text: str = "text") -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = TermMatcher(terms)
         for batch in batches:
-            texts = batch.column(batch.schema.names.index("__text"))
+            texts = batch.column(batch.schema.names.index(given))
             rows = np.array([counted(matcher, t.as_py()) for t in texts]).reshape(-1, len(FEATURES))
             kept = [i for i, n in enumerate(batch.schema.names) if n != "__text"]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(i) for i in kept] + [pa.array(column) for column in rows.T],
                 names=[batch.schema.names[i] for i in kept] + FEATURES,
             )
+        # The process lives on beside later stages, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     kept = docs.drop(*FEATURES)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields]
     schema = ", ".join(fields + [f"{name} double" for name in FEATURES])
-    return kept.withColumn("__text", F.col(text)).mapInArrow(run, schema)
+    # A text travels once, unless its column is one of those replaced.
+    given = text if text in kept.columns else "__text"
+    sent = kept if given == text else docs.withColumn(given, F.col(text)).drop(*FEATURES)
+    return sent.mapInArrow(run, schema)
 
 
 def learn_terms(
