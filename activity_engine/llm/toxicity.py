@@ -30,8 +30,9 @@ REPORTING = {
     "sagte", "nannte", "schrieb", "dit", "appelé", "écrit", "dijo", "llamó", "escribió",
 }
 FEATURES = ["exact", "misspelled", "quoted", "density"]
-#: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words, and steps between states, that a worker remembers before it starts afresh.
+#: Workers live on beside later stages, so what they hold must stay small.
+REMEMBERED = 50_000
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,9 @@ class TermMatcher(dict):
             if not state:
                 break
             best = min([best, *(e for n, e in state if e <= self.edits_allowed.get(n, -1))])
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= REMEMBERED:
             self.clear()
+        if len(self.moves) >= REMEMBERED:
             self.moves.clear()
         self[word] = (best + 1) % 3
         return self[word]
@@ -117,26 +119,17 @@ def with_features(docs: DataFrame, terms: tuple[str, ...], text: str = "text") -
         counts = (own.count(1), own.count(2), len(hits) - len(own), 100 * len(own) / len(words))
         return tuple(map(float, np.log1p(counts)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only texts go to Python, and only numbers come back.
+    @F.arrow_udf(", ".join(f"{name} double" for name in FEATURES))
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = TermMatcher(terms)
-        for batch in batches:
-            texts = batch.column(batch.schema.names.index(given))
+        for texts in batches:
             rows = np.array([counted(matcher, t.as_py()) for t in texts]).reshape(-1, len(FEATURES))
-            kept = [i for i, n in enumerate(batch.schema.names) if n != "__text"]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(i) for i in kept] + [pa.array(column) for column in rows.T],
-                names=[batch.schema.names[i] for i in kept] + FEATURES,
-            )
-        # The process lives on beside later stages, which need the memory.
-        pa.default_memory_pool().release_unused()
-
-    kept = docs.drop(*FEATURES)
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields]
-    schema = ", ".join(fields + [f"{name} double" for name in FEATURES])
-    # A text travels once, unless its column is one of those replaced.
-    given = text if text in kept.columns else "__text"
-    sent = kept if given == text else docs.withColumn(given, F.col(text)).drop(*FEATURES)
-    return sent.mapInArrow(run, schema)
+            yield pa.StructArray.from_arrays([pa.array(column) for column in rows.T], names=FEATURES)
+
+    # So marked, the function runs once a text, however often its result is used.
+    once = docs.withColumn("__found", found.asNondeterministic()(F.col(text)))
+    return once.withColumns({name: F.col("__found")[name] for name in FEATURES}).drop("__found")
 
 
 def learn_terms(
