@@ -2,10 +2,10 @@
 
 from activity_engine.functions.time import (
     cutoff_timestamp,
-    epoch_ms,
     month_start,
+    on_dates,
     start_ms,
     utc_date,
 )
 
-__all__ = ["cutoff_timestamp", "epoch_ms", "month_start", "start_ms", "utc_date"]
+__all__ = ["cutoff_timestamp", "month_start", "on_dates", "start_ms", "utc_date"]

@@ -22,16 +22,27 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def on_dates(ts: str, dates: list[dt.date]) -> Column:
+    """Whether a timestamp falls on one of the UTC ``dates``.
+
+    Neighbouring dates form one range of time, and plain ranges reach the
+    Parquet scan, which skips what lies outside them.
+    """
+    found = F.lit(False)
+    day, ordered = dt.timedelta(days=1), sorted(set(dates))
+    starts = [d for d in ordered if d - day not in set(ordered)]
+    ends = [d + day for d in ordered if d + day not in set(ordered)]
+    for start, end in zip(starts, ends, strict=True):
+        low, high = (dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc) for d in (start, end))
+        found = found | ((F.col(ts) >= F.lit(low)) & (F.col(ts) < F.lit(high)))
+    return found
+
+
 def month_start(date: Column | str) -> Column:
     """First day of the month of a date."""
     return F.trunc(F.col(date) if isinstance(date, str) else date, "month")
 
 
-def epoch_ms(ts: Column | str) -> Column:
-    """Milliseconds since the epoch, fraction below a millisecond dropped."""
-    return F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)
-
-
 def start_ms(ts: Column | str) -> Column:
     """The timestamp cut to whole seconds, in epoch milliseconds."""
     return F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts) * F.lit(1000)

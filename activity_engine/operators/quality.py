@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_engine.functions.time import utc_date
@@ -10,6 +10,8 @@ from activity_engine.schemas import EVENT_COLUMNS
 
 LATENESS_SECONDS = 3600
 STALE_SECONDS = 30 * 86400
+#: Durations that agree above these low bits (of milliseconds) form a band.
+BAND_BITS = 12
 
 
 def dedupe_interactions(df: DataFrame, columns: list[str] = EVENT_COLUMNS) -> DataFrame:
@@ -144,8 +146,9 @@ def page_dwell_time(df: DataFrame) -> DataFrame:
     Only known, non-negative durations count as time spent; a percentile is
     the smallest duration with at least that share of the page's timed
     actions at or below it.  Rows are first reduced to (page, duration)
-    counts, so the per-page running count walks distinct durations, not
-    rows, however popular a page is.
+    counts.  A running count over bands of some four seconds finds the bands
+    that hold a percentile, and only within those are single durations walked,
+    so no window grows with a page's popularity.
     """
     spent = df.where(F.col("page_id").isNotNull()).select(
         "page_id", F.when(F.col("duration_ms") >= 0, F.col("duration_ms")).alias("_d")
@@ -156,10 +159,23 @@ def page_dwell_time(df: DataFrame) -> DataFrame:
         F.sum("_d").alias("total_ms"),
     )
     values = spent.where(F.col("_d").isNotNull()).groupBy("page_id", "_d").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy("page_id").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-    cum = values.withColumn("_cum", F.sum("_c").over(running)).join(
-        totals.select("page_id", "timed_actions"), "page_id", "inner"
+    values = values.withColumn("_band", F.shiftright("_d", BAND_BITS))
+
+    def reached(count: str) -> Column:
+        """How many of the two percentiles lie at or below a running count."""
+        median, p90 = F.col(count) * 2 >= F.col("timed_actions"), F.col(count) * 10 >= F.col("timed_actions") * 9
+        return median.cast("int") + p90.cast("int")
+
+    over_bands = Window.partitionBy("page_id").orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
+    bands = (
+        values.groupBy("page_id", "_band").agg(F.sum("_c").alias("_n"))
+        .withColumn("_upto", F.sum("_n").over(over_bands))
+        .withColumn("_before", F.col("_upto") - F.col("_n"))
+        .join(totals.select("page_id", "timed_actions"), "page_id")
+        .where(reached("_upto") > reached("_before"))
     )
+    within = Window.partitionBy("page_id", "_band").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
+    cum = values.join(bands, ["page_id", "_band"]).withColumn("_cum", F.col("_before") + F.sum("_c").over(within))
     quantiles = cum.groupBy("page_id").agg(
         F.min(F.when(F.col("_cum") * 2 >= F.col("timed_actions"), F.col("_d"))).alias("median_ms"),
         F.min(F.when(F.col("_cum") * 10 >= F.col("timed_actions") * 9, F.col("_d"))).alias("p90_ms"),

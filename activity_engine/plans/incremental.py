@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_engine.functions.time import utc_date
+from activity_engine.functions.time import on_dates, utc_date
 from activity_engine.schemas import INTERACTION_CSV_SCHEMA
 from activity_engine.sources.csv_lines import parse_csv_lines
 from activity_engine.sources.files import stored_table, write_parquet
@@ -74,17 +74,17 @@ def refresh_daily_active_users(history: DataFrame, new_rows: DataFrame, table: s
     """Recount the UTC dates touched by ``new_rows`` from ``history`` and store them.
 
     ``history`` is every row received so far (``new_rows`` included).  Only
-    the touched dates' partitions of ``table`` are replaced.
+    the touched dates' partitions of ``table`` are replaced, and only their
+    time ranges are read from ``history``.
     """
     def counted(df: DataFrame) -> DataFrame:
         return df.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
             "date", utc_date("timestamp")
         )
 
-    touched = counted(new_rows).select("date").distinct()
+    touched = [r["date"] for r in counted(new_rows).select("date").distinct().collect()]
     recount = (
-        counted(history)
-        .join(F.broadcast(touched), "date", "left_semi")
+        counted(history.where(on_dates("timestamp", touched)))
         .groupBy("date")
         .agg(F.count_distinct("user_id").alias("daily_active_users"))
     )

@@ -124,8 +124,9 @@ def csv_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def write_interactions_by_date(df: DataFrame, path: str, dates: list[dt.date] | None = None) -> None:
     """Write interactions partitioned by UTC ``event_date``.
 
-    With ``dates``, only those dates are written, replacing exactly their
-    partitions; other dates' folders are untouched.
+    Without ``dates``, the whole table is replaced.  With them, exactly those
+    dates are: one without rows any more is left with none, and other dates'
+    folders are untouched.
     """
     rows = df.withColumn("event_date", utc_date("timestamp"))
     if dates is not None:
@@ -133,7 +134,11 @@ def write_interactions_by_date(df: DataFrame, path: str, dates: list[dt.date] |
     # Range-partition by date (then arrival time) so each task writes a few
     # date folders, while a very busy date is still split over many tasks.
     rows = rows.repartitionByRange("event_date", "received_at")
-    write_parquet(rows, path, partition_by=["event_date"])
+    write_parquet(rows, path, partition_by=["event_date"], whole=dates is None)
+    if dates is not None:
+        written = {r["event_date"] for r in rows.select("event_date").distinct().collect()}
+        for date in set(dates) - written:
+            write_parquet(df.limit(0), f"{path.rstrip('/')}/event_date={date}")
 
 
 def interactions_daily_partitioned_write(
@@ -189,10 +194,15 @@ def convert_datasets_job(spark: SparkSession, root: str, names: list[str] | None
     return result
 
 
+def active_users(events: DataFrame, as_of: dt.date) -> DataFrame:
+    """Daily, then monthly active users of the year before ``as_of``, in order of time."""
+    return au.active_users_by_grain(au.recent_events(events, as_of)).orderBy("grain", "period_start")
+
+
 def active_users_job(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Daily and monthly active users from the interaction CSV export."""
     rows = parse_csv_lines(_lines(spark, root, INTERACTIONS), INTERACTION_CSV_SCHEMA, keep_position=False)
-    return au.active_users_by_grain(au.recent_events(rows, as_of))
+    return active_users(rows, as_of)
 
 
 def session_metrics_job(spark: SparkSession, root: str) -> DataFrame:

@@ -86,15 +86,18 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
     )
 
 
-def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
+def write_parquet(
+    df: DataFrame, path: str, *, partition_by: list[str] | None = None, whole: bool = False
+) -> None:
     """Replace ``path`` with Snappy Parquet.
 
     With ``partition_by``, only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite); other partitions stay.
+    replaced (dynamic partition overwrite) and other partitions stay, unless
+    the ``whole`` table is to be replaced.
     """
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from activity_engine.functions.time import utc_date
-from activity_engine.operators.profiles import current_profiles, merge_profiles
+from activity_engine.operators.profiles import current_profiles
 from activity_engine.operators.sessions import segment_day, session_segments, sessions_from_segments
 from activity_engine.schemas import EVENT_COLUMNS, INTERACTION_CSV_SCHEMA
 from activity_engine.sources.csv_lines import line_verdicts, parse_csv_lines
@@ -32,15 +32,6 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger_once: bool, **kw)
     return writer.start()
 
 
-def _overwrite_each_batch(path: str, partition_by: list[str] | None = None):
-    """A foreachBatch function replacing ``path`` (or its touched partitions)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(batch, path, partition_by=partition_by)
-
-    return write
-
-
 def start_daily_active_users(
     events: DataFrame, sink: str, checkpoint: str, *, trigger_once: bool = False
 ) -> StreamingQuery:
@@ -132,8 +123,9 @@ def start_profile_upsert(
 ) -> StreamingQuery:
     """Upsert each micro-batch's newest row per user into a current-profile table.
 
-    A stored row is replaced only by a later ``updated_at``, so replaying a
-    batch after a restart changes nothing.
+    The table is what one pass over all rows so far would pick: the latest
+    ``updated_at``, of equal ones the smallest attributes.  Replaying a batch
+    after a restart changes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -141,8 +133,8 @@ def start_profile_upsert(
         staged = f"{table.rstrip('/')}_batch_{batch_id}"
         if not is_complete(spark, staged):
             stored = stored_table(spark, table)
-            merged = current_profiles(batch) if stored is None else merge_profiles(stored, batch)
-            write_parquet(merged, staged)
+            rows = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
+            write_parquet(current_profiles(rows), staged)
         # The merged batch is complete before the table is replaced, so a
         # failure during the replace is repaired by replaying the batch.
         write_parquet(spark.read.parquet(staged), table)

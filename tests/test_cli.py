@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from activity_engine import cli, runtime
@@ -21,6 +23,25 @@ def test_active_users_writes_both_grains(spark):
     assert {r[0] for r in spark.read.parquet(out).select("grain").distinct().collect()} == {"day", "month"}
 
 
+def test_jobs_read_a_folder_of_csv_files(spark, tmp_path):
+    header = "user_id,timestamp,action_type,page_id,duration_ms,app_version\n"
+    (tmp_path / "dt=1").mkdir()
+    (tmp_path / "dt=1" / "a.csv").write_text(header + "u1,2024-03-02 10:00:00,view,p1,5000,1.0\n")
+    (tmp_path / "b.csv").write_text(header + "u1,2024-03-01 10:00:00,view,p1,1000,1.0\nu2,2024-03-01 11:00:00,edit,p1,N/A,1.0\n")
+    out = runtime.new_work_dir(spark, "cli-test")
+
+    def result(*args: str) -> list[tuple]:
+        cli.run(spark, cli.build_parser().parse_args([args[0], "--csv", str(tmp_path), "--out", f"{out}/{args[0]}", *args[1:]]))
+        return [tuple(r) for r in spark.read.parquet(f"{out}/{args[0]}").collect()]
+
+    assert sorted((r[0], r[4]) for r in result("convert-csv")) == [("u1", 1000), ("u1", 5000), ("u2", None)]
+    days = [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    assert sorted(result("active-users", "--as-of", "2024-04-01")) == [
+        ("day", days[0], 2), ("day", days[1], 1), ("month", days[0], 2)
+    ]
+    assert {r[0] for r in result("session-metrics")} == {"u1", "u2"}
+
+
 def test_unknown_job_is_rejected():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["nope", "--root", "x", "--out", "y"])
