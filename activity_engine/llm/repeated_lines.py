@@ -1,17 +1,16 @@
 """Removes runs of lines that an earlier document already holds.
 
-Texts are sequences of lines (sentences, where a line has several).  Prefix
-doubling names every run of 1, 2, 4, ... lines: a run twice as long is named by
-the names of its halves.  Starting places that share a name form an interval of
-the suffix array whose common prefix is at least that long; places left alone
-in theirs drop out, so each round handles fewer.  Neighbouring places that
-repeat an earlier run join up to the maximal repeated run.
+Texts are sequences of lines (sentences, where a line has several).  Runs are
+compared as a whole, by a hash of all their lines.  It is enough to compare the
+shortest runs with enough words, onwards and back from each line: a longer run
+consists of such runs, and where it is repeated, so are they.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from activity_engine.runtime import materialized
 
@@ -30,11 +29,35 @@ def _row_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def _later(places: DataFrame) -> DataFrame:
-    """The places whose run also starts elsewhere, with ``later``: whether one of those is earlier."""
-    firsts = places.groupBy("name").agg(F.min(F.struct("doc", "key", "pos")).alias("first"), F.count("*").alias("times"))
-    shared = firsts.where("times > 1").select("name", "first")
-    return places.join(shared, "name").withColumn("later", F.struct("doc", "key", "pos") > F.col("first")).drop("first")
+def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs of ``min_words`` or more that begin, or end, with each line."""
+    document = Window.partitionBy("doc", "key")
+    in_order = document.orderBy("pos")
+    # Rows that agree in id and text are one document.
+    once = lines.withColumn("previous", F.lag("pos").over(in_order)).where("previous is null or previous < pos")
+    counted = once.withColumn("until", F.sum("words").over(in_order)).withColumn("since", F.col("until") - F.col("words"))
+    onwards = document.orderBy("since").rangeBetween(0, min_words - 1)
+    back = document.orderBy("until").rangeBetween(1 - min_words, 0)
+
+    def run(frame: WindowSpec, counted_words: Column) -> Column:
+        return F.struct(
+            F.xxhash64(F.collect_list("name").over(frame)).alias("name"),
+            F.min("pos").over(frame).alias("pos"),
+            (F.max("pos").over(frame) + 1).alias("end"),
+            F.count("*").over(frame).alias("lines"),
+            counted_words.alias("words"),
+        )
+
+    # A run back that has enough words without its last line is none of those onwards.
+    runs = F.array(
+        run(onwards, F.sum("words").over(onwards)), run(back, F.sum("words").over(back) - F.col("words"))
+    )
+    return (
+        counted.select("doc", "key", runs.alias("runs"))
+        .select("doc", "key", F.inline("runs"))
+        .where((F.col("words") >= min_words) & (F.col("end") - F.col("pos") == F.col("lines")))
+        .drop("lines", "words")
+    )
 
 
 def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -45,54 +68,17 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_
     """
     lines = docs.select(
         F.col(doc_id).alias("doc"), _row_key(doc_id, text).alias("key"), F.posexplode(_lines(F.col(text))).alias("pos", "line")
-    ).select(
-        "doc",
-        "key",
-        "pos",
-        F.xxhash64(F.btrim("line", F.lit(" \n\r\t")), F.lit(1)).alias("name"),
-        (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"),
+    ).withColumn("line", F.btrim("line", F.lit(" \n\r\t")))
+    # Words are counted without the space around a line, so that all copies have as many.
+    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    lines = materialized(
+        lines.select("doc", "key", "pos", F.xxhash64("line", F.lit(1)).alias("name"), words.alias("words")), "lines"
     )
-    lines = materialized(lines, "lines")
     often = lines.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
-    lines = materialized(lines.join(often, "name"), "shared-lines")
-    places = materialized(_later(lines).withColumn("last", F.col("words")), "repeated-lines")
-    runs = [places.where(F.col("later") & (F.col("words") >= min_words)).select("key", "pos", (F.col("pos") + 1).alias("end"))]
-    length = 1
-    # Longer runs are covered by those that just reach the least number of words.
-    while not (places := places.where(F.col("words") < min_words)).isEmpty():
-        ahead = Window.partitionBy("doc", "key").orderBy("pos").rangeBetween(length, length)
-        second = F.max(F.struct("name", "words", "last")).over(ahead)
-        doubled = places.withColumn("second", second).where("second is not null")
-        length *= 2
-        # Written before it is used twice, so that the window runs once.
-        doubled = materialized(
-            doubled.select(
-                "doc",
-                "key",
-                "pos",
-                F.xxhash64("name", "second.name", F.lit(length)).alias("name"),
-                (F.col("words") + F.col("second.words")).alias("words"),
-                F.col("second.last").alias("last"),
-            ),
-            "doubled-runs",
-        )
-        places = materialized(_later(doubled), "repeated-runs")
-        in_document = Window.partitionBy("key").orderBy("pos")
-        joined = places.where("later").withColumn("run", F.col("pos") - F.row_number().over(in_document))
-        runs.append(
-            joined.groupBy("key", "run")
-            .agg(
-                F.min("pos").alias("pos"),
-                (F.max("pos") + length).alias("end"),
-                (F.sum("last") + F.min_by(F.col("words") - F.col("last"), "pos")).alias("words"),
-            )
-            .where(F.col("words") >= min_words)
-            .select("key", "pos", "end")
-        )
-    found = runs[0]
-    for more in runs[1:]:
-        found = found.unionByName(more)
-    return found
+    runs = materialized(_shortest_runs(lines.join(often, "name"), min_words), "runs")
+    place = F.struct("doc", "key", "pos")
+    firsts = runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    return runs.join(firsts, "name").where(place > F.col("first")).select("key", "pos", "end")
 
 
 def remove_repeated_lines(

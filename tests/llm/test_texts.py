@@ -90,6 +90,13 @@ def test_only_later_copies_of_long_runs_are_removed(spark):
     assert repeated_lines.remove_repeated_lines(docs(spark, [])).count() == 0
 
 
+def test_short_lines_beside_a_long_one_are_removed_with_it(spark):
+    shared = "".join(f"{words(s, n).capitalize()}. " for s, n in (("a", 20), ("b", 26), ("c", 20)))
+    own, other = (f"{words(s, 12).capitalize()}. " for s in ("own", "other"))
+    rows = repeated_lines.remove_repeated_lines(docs(spark, [shared + own, other + shared])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [shared + own, other]
+
+
 def test_leaks_are_found_wherever_they_stand(spark):
     items = [words(f"item{i}", 30) for i in range(5)] + ["too short", None]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
