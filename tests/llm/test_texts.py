@@ -97,6 +97,13 @@ def test_short_lines_beside_a_long_one_are_removed_with_it(spark):
     assert [r.text for r in rows] == [shared + own, other]
 
 
+def test_a_sequence_of_its_own_made_of_common_lines_stays(spark):
+    a, b, c, x, y, z = (f"{words(s, 10).capitalize()}. " for s in "abcxyz")
+    texts = [a + b + x, b + c + y, a + b + c + z]
+    rows = repeated_lines.remove_repeated_lines(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == texts
+
+
 def test_leaks_are_found_wherever_they_stand(spark):
     items = [words(f"item{i}", 30) for i in range(5)] + ["too short", None]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
