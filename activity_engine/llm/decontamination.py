@@ -1,10 +1,9 @@
 """Finds passages of benchmark items in documents.
 
-A window as long as an item, wherever a document shares a five-word shingle
-with it, gets a 64-bit SimHash.  A window without such a shingle has similarity
-0 to every item, so none is lost.  Fingerprints are cut into one block more
-than bits may differ, so any two within the radius agree in at least one block
-and meet there.  The candidates are confirmed by their weighted shingles.
+A window as long as an item is laid wherever a document shares a five-word
+shingle with it.  A window without such a shingle has similarity 0 to every
+item, so none is lost.  Each window is compared with all items of its length
+that share a shingle with it, by their weighted shingles.
 """
 
 from __future__ import annotations
@@ -17,10 +16,6 @@ from activity_engine.runtime import materialized
 SHINGLE_WORDS = 5
 #: Smallest similarity of a leak: common over joint weight of the shingles.
 MIN_SIMILARITY = 0.75
-BLOCKS = 16
-BLOCK_BITS = 64 // BLOCKS
-#: Bits in which two fingerprints may differ and still surely share a block.
-RADIUS = BLOCKS - 1
 
 
 def _words(text: Column) -> Column:
@@ -43,29 +38,6 @@ def _weighted(shingles: DataFrame, *owner: str) -> DataFrame:
     return shingles.groupBy(*owner, "shingle").agg(F.count("*").alias("weight"))
 
 
-def _fingerprints(weighted: DataFrame, *owner: str) -> DataFrame:
-    """The SimHash of each owner: bit by bit, what most of the weight says; and the whole weight."""
-    votes = [
-        F.sum(F.when(F.expr(f"shiftrightunsigned(shingle, {b}) & 1") == 1, F.col("weight")).otherwise(-F.col("weight")))
-        for b in range(64)
-    ]
-    counted = weighted.groupBy(*owner).agg(
-        F.sum("weight").alias("total"), *(v.alias(f"bit{b}") for b, v in enumerate(votes))
-    )
-    fingerprint = F.lit(0).cast("long")
-    for b in range(64):
-        fingerprint = fingerprint.bitwiseOR(F.when(F.col(f"bit{b}") > 0, F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0)).cast("long"))
-    return counted.select(*owner, "total", fingerprint.alias("fingerprint"))
-
-
-def _blocks(fingerprints: DataFrame) -> DataFrame:
-    """A row for each block of each fingerprint."""
-    blocks = F.array(
-        *(F.expr(f"shiftrightunsigned(fingerprint, {i * BLOCK_BITS}) & {2**BLOCK_BITS - 1}") for i in range(BLOCKS))
-    )
-    return fingerprints.select("*", F.posexplode(blocks).alias("block", "value"))
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -105,26 +77,17 @@ def find_leaks(
         .select("doc", "key", "length", "begin", window.alias("words"))
         .distinct()
     )
-    owner = ("doc", "key", "length", "begin")
-    in_windows = materialized(_weighted(_shingles(windows, "words"), *owner), "window-shingles")
-    in_items = _weighted(item_shingles, "item", "length")
-
-    a = _blocks(_fingerprints(in_windows, *owner)).alias("a")
-    b = _blocks(_fingerprints(in_items, "item", "length")).alias("b")
-    near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= RADIUS
-    meet = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("length", "block", "value")]
-    candidates = (
-        a.join(b, [*meet, near])
-        .select(*(f"a.{c}" for c in owner), "b.item", (F.col("a.total") + F.col("b.total")).alias("both"))
-        .distinct()
-    )
-    item_weights = in_items.select("item", "length", "shingle", F.col("weight").alias("item_weight"))
+    owner = ("doc", "key", "length", "begin", "total")
+    sized = windows.withColumn("total", F.size("words") - SHINGLE_WORDS + 1)
+    in_windows = _weighted(_shingles(sized, "words"), *owner)
+    in_items = _weighted(item_shingles, "item", "length").withColumnRenamed("weight", "item_weight")
     common = F.sum(F.least("weight", "item_weight"))
+    both = F.col("total") + F.col("length") - SHINGLE_WORDS + 1
     similar = (
-        candidates.join(in_windows, list(owner))
-        .join(item_weights, ["item", "length", "shingle"])
+        in_windows.join(in_items, ["length", "shingle"])
         .groupBy(*owner, "item")
-        .agg((common / (F.max("both") - common)).alias("similarity"))
+        .agg(common.alias("common"))
+        .withColumn("similarity", F.col("common") / (both - F.col("common")))
         .where(F.col("similarity") >= min_similarity)
     )
     return (

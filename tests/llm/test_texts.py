@@ -118,6 +118,14 @@ def test_leaks_are_found_wherever_they_stand(spark):
     assert decontamination.find_leaks(docs(spark, []), benchmark).count() == 0
 
 
+def test_every_leak_with_a_changed_word_is_found(spark):
+    items = [words(f"item{i}", 39) for i in range(300)]
+    changed = [" ".join("other" if k == 19 else w for k, w in enumerate(item.split())) for item in items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(docs(spark, changed), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(i, i, 0.75) for i in range(300)}
+
+
 def test_toxic_terms_are_learned_and_found_misspelled(spark):
     # Made-up insults among made-up words.
     rows = [(i, words(i, 20) + (" you grubnik wretch" if i % 3 == 0 else " dear friend"), int(i % 3 == 0)) for i in range(150)]
