@@ -3,7 +3,7 @@
 Terms that set toxic documents apart are learned from labelled ones, as whole
 words or as stems.  A trie of the terms is intersected with the automaton of
 words within one edit, so one pass over a word finds both exact and misspelled
-terms.  A term in quotation marks or after a reporting verb counts as quoted,
+terms; the first letter of a stem must be right.  A term in quotation marks or after a reporting verb counts as quoted,
 apart from abuse.  A logistic model weighs what was found.
 """
 
@@ -49,10 +49,12 @@ class TermMatcher(dict):
 
     def __init__(self, terms: tuple[str, ...]):
         super().__init__()
-        self.children: list[dict[str, int]] = [{}]
+        # Node 0 is the root of stems, node 1 that of whole words.  Only a whole word
+        # may be misspelled in its first letter: too many words end like a stem.
+        self.children: list[dict[str, int]] = [{}, {}]
         self.edits_allowed: dict[int, int] = {}
         for term in terms:
-            node = 0
+            node = int(term.endswith(WORD_END))
             for char in term:
                 if char not in self.children[node]:
                     self.children[node][char] = len(self.children)
@@ -81,7 +83,7 @@ class TermMatcher(dict):
         return frozenset(reached.items())
 
     def __missing__(self, word: str) -> int:
-        state, best = frozenset({(0, 0)}), 2
+        state, best = frozenset({(0, 0), (1, 0)}), 2
         for char in word.strip(".,;:!?()[]*#%&$\"'“”„«»‘’") + WORD_END:
             if (state, char) not in self.moves:
                 self.moves[state, char] = self._move(state, char)

@@ -137,3 +137,10 @@ def test_toxic_terms_are_learned_and_found_misspelled(spark):
     assert min(scores[0], scores[1]) > 0.5 > max(scores[2:])
     nothing = toxicity.fit(labelled.drop("toxic"), labelled.select("doc_id", "toxic").where("toxic = 0"))
     assert {r.toxicity for r in toxicity.score(docs(spark, texts), nothing).collect()} == {0.0}
+
+
+def test_misspelled_first_letters_are_found_in_whole_words():
+    # Made-up terms, one a whole word and one a stem.
+    matcher = toxicity.TermMatcher(("wretch$", "grubni"))
+    assert [matcher[w] for w in ("wretch", "vretch", "xwretch", "retch", "vretsh")] == [1, 2, 2, 2, 0]
+    assert [matcher[w] for w in ("grubnik", "grybnik", "krubnik")] == [1, 2, 0]
