@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from activity_engine.llm import decontamination, near_duplicates, queries, repeated_lines, toxicity
 from activity_engine.runtime import materialized
@@ -29,16 +30,24 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cut.drop("lines_removed").withColumn("n_chars", queries.text_length(cut))
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``__row``, unique and in the order of the ids, which may be null or repeat."""
+    # Written, so that every later pass sees the same keys.
+    return materialized(docs.withColumn("__row", F.struct("doc_id", F.monotonically_increasing_id().alias("n"))), "keyed")
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    keyed = _with_row_key(docs)
+    copies = near_duplicates.near_duplicates(keyed, "__row").where("not kept").select("__row")
+    return keyed.join(copies, "__row", "left_anti").drop("__row")
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, _table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _with_row_key(docs)
+    leaks = decontamination.find_leaks(keyed, _table(spark, folder, "benchmark"), "__row")
+    return keyed.join(leaks.select("__row").distinct(), "__row", "left_anti").drop("__row")
 
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from activity_engine.llm import bpe, decontamination, near_duplicates, repeated_lines, token_counts, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -144,3 +145,13 @@ def test_misspelled_first_letters_are_found_in_whole_words():
     matcher = toxicity.TermMatcher(("wretch$", "grubni"))
     assert [matcher[w] for w in ("wretch", "vretch", "xwretch", "retch", "vretsh")] == [1, 2, 2, 2, 0]
     assert [matcher[w] for w in ("grubnik", "grybnik", "krubnik")] == [1, 2, 0]
+
+
+def test_stages_drop_single_rows_whatever_their_ids(spark, tmp_path):
+    a, b, item = words("a", 60), words("b", 60), words("item", 30)
+    rows = spark.createDataFrame([(1, a), (1, a), (None, a), (1, b), (None, item), (2, item + " end")], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, rows.where(~F.col("text").startswith(item)), "")
+    assert sorted(r.text for r in kept.collect()) == sorted([a, b])
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.without_benchmark_leaks(spark, rows, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted([a, a, a, b])
