@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_engine.llm import bpe, chat, decontamination, near_duplicates, neighbours, repeated_lines, sharding, token_counts, toxicity
+from activity_engine.llm import (
+    bpe,
+    chat,
+    collocations,
+    decontamination,
+    fingerprints,
+    near_duplicates,
+    neighbours,
+    repeated_lines,
+    search,
+    sharding,
+    token_counts,
+    toxicity,
+)
 
 #: The tokenizer file within the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -128,6 +141,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def fingerprint_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and the group of close fingerprints it belongs to."""
+    return fingerprints.fingerprint_duplicates(_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language over all documents."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, all documents ranked."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def text_length(docs: DataFrame) -> Column:
     """Characters of each text in the type of ``n_chars``; null for a null text."""
     return F.char_length("text").cast(docs.schema["n_chars"].dataType)
