@@ -12,22 +12,22 @@ from __future__ import annotations
 
 import math
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from activity_engine.llm.batches import small_batches
 from activity_engine.llm.byte_level import WORD_PATTERN, read_vocabulary
 
 #: Entries after which a worker's memory of words, or of token pairs, starts afresh.
 CACHE_ENTRIES = 500_000
-#: Rows that a worker turns into one result batch.
-BATCH_ROWS = 500
 
 
 class PrefixEncoder(dict):
@@ -134,13 +134,6 @@ def _token_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), "u1"), np.cumsum(lengths) - lengths, lengths
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``BATCH_ROWS``, so that results stay small."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, BATCH_ROWS):
-            yield batch.slice(at, BATCH_ROWS)
-
-
 def _replaced(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     """The batch without any column called ``name`` (in any letter case), then ``column``."""
     kept = [i for i, n in enumerate(batch.schema.names) if n.lower() != name.lower()]
@@ -156,38 +149,30 @@ def _with_field(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     )
 
 
-def encode(df: DataFrame, tokenizer: str, text: str = "text", output: str = "token_ids") -> DataFrame:
-    """Add each text's token ids, exactly as the merge rules in ``tokenizer`` give them.
+Batches = Iterator[pa.RecordBatch]
 
-    ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json`` on the
-    workers.  No begin or end tokens are added and nothing is cut off.  A null
-    or empty text gives an empty list; a column already named ``output`` is
-    replaced, others are kept.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoded(tokenizer: str, text: str, output: str) -> Callable[[Batches], Batches]:
+    """Adds each text's token ids to batches."""
+
+    def run(batches: Batches) -> Batches:
         encoder = _encoder(tokenizer)
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             texts = batch.column(batch.schema.names.index(text))
             ids = [encoder.encode(t.as_py() or "") for t in texts]
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype="i4")
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield _replaced(batch, output, pa.ListArray.from_arrays(pa.array(offsets), values))
 
-    return df.mapInArrow(run, _with_field(df, output, T.ArrayType(T.IntegerType())))
+    return run
 
 
-def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
-    """Add the text that each list of token ids stands for, special tokens included.
-
-    Bytes that are no valid UTF-8 (a list cut inside a character) become
-    U+FFFD.  A null or empty list gives an empty text; a column already named
-    ``output`` is replaced, others are kept.
-    """
+def _decoded(tokenizer: str, ids: str, output: str) -> Callable[[Batches], Batches]:
+    """Adds the text of each list of token ids to batches."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         data, starts, lengths = _token_table(tokenizer)
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             texts = []
             for row in batch.column(batch.schema.names.index(ids)):
                 row_ids = row.values.to_numpy() if row.is_valid else np.empty(0, "i4")
@@ -197,4 +182,44 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", output: str =
                 texts.append(data[np.arange(len(skipped)) + skipped].tobytes().decode("utf-8", "replace"))
             yield _replaced(batch, output, pa.array(texts, pa.string()))
 
-    return df.mapInArrow(run, _with_field(df, output, T.StringType()))
+    return run
+
+
+def encode(df: DataFrame, tokenizer: str, text: str = "text", output: str = "token_ids") -> DataFrame:
+    """Add each text's token ids, exactly as the merge rules in ``tokenizer`` give them.
+
+    ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json`` on the
+    workers.  No begin or end tokens are added and nothing is cut off.  A null
+    or empty text gives an empty list; a column already named ``output`` is
+    replaced, others are kept.
+    """
+    return df.mapInArrow(_encoded(tokenizer, text, output), _with_field(df, output, T.ArrayType(T.IntegerType())))
+
+
+def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
+    """Add the text that each list of token ids stands for, special tokens included.
+
+    Bytes that are no valid UTF-8 (a list cut inside a character) become
+    U+FFFD.  A null or empty list gives an empty text; a column already named
+    ``output`` is replaced, others are kept.
+    """
+    return df.mapInArrow(_decoded(tokenizer, ids, output), _with_field(df, output, T.StringType()))
+
+
+def encode_checked(
+    df: DataFrame, tokenizer: str, text: str = "text", output: str = "token_ids", check: str = "decodes"
+) -> DataFrame:
+    """Like :func:`encode`, and add whether the ids decode to the text again.
+
+    One worker does both, so the decoded texts never leave it.
+    """
+    encoded, decoded = _encoded(tokenizer, text, output), _decoded(tokenizer, output, check)
+
+    def run(batches: Batches) -> Batches:
+        for batch in decoded(encoded(batches)):
+            texts = pc.fill_null(batch.column(batch.schema.names.index(text)).cast(pa.string()), "")
+            yield _replaced(batch, check, pc.equal(batch.column(batch.num_columns - 1), texts))
+
+    with_ids = _with_field(df, output, T.ArrayType(T.IntegerType()))
+    fields = [f for f in with_ids.fields if f.name.lower() != check.lower()]
+    return df.mapInArrow(run, T.StructType([*fields, T.StructField(check, T.BooleanType())]))

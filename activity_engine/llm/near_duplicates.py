@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from activity_engine.llm.batches import small_batches
 from activity_engine.llm.components import connected_components
 from activity_engine.llm.shingles import random_odd, shingle_sets
 from activity_engine.runtime import materialized
@@ -60,7 +61,7 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, tokens: int) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = random_odd(tokens, seed=3)
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column(1)))
             sizes = np.array([len(s) for s in sets], "i8")
             filled = np.flatnonzero(sizes)
@@ -93,7 +94,7 @@ def _full_sets(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame) -> Da
     """The shingle sets (sorted 64-bit hashes) of the ``wanted`` classes, from one document each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             classes = batch.column(0).to_pylist()
             pairs = zip(classes, shingle_sets(batch.column(1)), strict=True)
             kept = [(c, s.tobytes()) for c, s in pairs if len(s) and _class_id(s) == c]

@@ -95,12 +95,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_token_ids(docs: DataFrame) -> DataFrame:
     """Documents with ``token_ids``, ``n_tokens`` and whether they decode to the text again."""
-    decoded = bpe.decode(bpe.encode(docs, _tokenizer()), _tokenizer())
-    return (
-        decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit("")))
-        .drop("decoded")
-    )
+    encoded = bpe.encode_checked(docs, _tokenizer())
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 WORDS = 5
 #: Bytes hashed at a time; a longer text is hashed alone.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 
 
 def random_odd(count: int, seed: int) -> np.ndarray:
@@ -31,7 +31,7 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(np.r_[np.uint64(1), np.full(count, base, "u8")])
 
 
-_TABLES = {"up": _powers(_BASE, 0), "down": _powers(_UNBASE, 0)}
+_TABLES = {"up": _powers(_BASE, BATCH_BYTES), "down": _powers(_UNBASE, BATCH_BYTES)}
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -46,8 +46,9 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     A word's hash is a polynomial in its bytes, taken as a difference of
     running sums, so no word is looked at on its own.
     """
-    if len(_TABLES["up"]) <= len(data):
-        _TABLES.update(up=_powers(_BASE, len(data)), down=_powers(_UNBASE, len(data)))
+    tables = _TABLES
+    if len(data) > BATCH_BYTES:  # a very long text has tables of its own, which go with it
+        tables = {"up": _powers(_BASE, len(data)), "down": _powers(_UNBASE, len(data))}
     inside = np.r_[False, ~_SPACE[data], False]
     first = np.flatnonzero(inside[1:-1] & ~inside[:-2])
     last = np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
@@ -56,8 +57,8 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     if len(cut):  # a word that ends one text and a word that begins the next touch
         cut = np.unique(cut)
         first, last = np.sort(np.r_[first, cut]), np.sort(np.r_[last, cut])
-    sums = np.r_[np.uint64(0), np.cumsum(_BYTE[data] * _TABLES["up"][: len(data)], dtype="u8")]
-    hashes = mixed((sums[last] - sums[first]) * _TABLES["down"][first])
+    sums = np.r_[np.uint64(0), np.cumsum(_BYTE[data] * tables["up"][: len(data)], dtype="u8")]
+    hashes = mixed((sums[last] - sums[first]) * tables["down"][first])
     counts = np.diff(np.r_[0, np.searchsorted(first, ends, "left")])
     return hashes, counts
 

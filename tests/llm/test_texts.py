@@ -3,12 +3,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from activity_engine.llm import bpe, decontamination, near_duplicates, repeated_lines, token_counts, toxicity
+from activity_engine.llm import bpe, decontamination, near_duplicates, repeated_lines, shingles, token_counts, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts: odd characters, special strings, white space and long runs.
@@ -33,6 +34,8 @@ def test_bpe_equals_the_library_and_decodes(spark):
     for text, row in zip(texts, rows, strict=True):
         assert row.token_ids == library.encode(text or "", add_special_tokens=False).ids
         assert row.decoded == (text or "")
+    checked = bpe.encode_checked(df.withColumn("Decodes", F.lit(1)), TOKENIZER).orderBy("doc_id").collect()
+    assert [(r.token_ids, r.decodes) for r in checked] == [(r.token_ids, True) for r in rows]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
@@ -81,6 +84,14 @@ def test_near_duplicates_equal_brute_force(spark, how):
     assert near_duplicates.near_duplicates(docs(spark, []), how=how).count() == 0
 
 
+def test_long_texts_have_the_same_shingles(monkeypatch):
+    texts = pa.array([words("long", 300), None, words("short", 3), words("long", 300) + " end"])
+    whole = [s.tolist() for s in shingles.shingle_sets(texts)]
+    monkeypatch.setattr(shingles, "BATCH_BYTES", 100)
+    assert [s.tolist() for s in shingles.shingle_sets(texts)] == whole
+    assert len(whole[0]) == 296 and set(whole[0]) < set(whole[3])
+
+
 def test_only_later_copies_of_long_runs_are_removed(spark):
     first, second = (f"{words(s, 15).capitalize()}. " for s in "ab")
     own = f"{words('own', 12).capitalize()}. "
