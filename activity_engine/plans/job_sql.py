@@ -136,3 +136,13 @@ CSV_EXPORT_ROUNDTRIP_SQL = """
 SELECT user_id, timezone('UTC', "timestamp") AS "timestamp", action_type, page_id, duration_ms,
   app_version, timezone('UTC', received_at) AS received_at
 FROM user_interactions"""
+
+#: Events, pages and time per user and date, over the good lines without repeats.
+DAILY_ACTIVITY_SQL = f"""
+WITH parsed AS ({PARSE_INTERACTION_CSV_SQL}), bad_lines AS ({CSV_QUARANTINE_SQL}), good AS (
+  SELECT DISTINCT user_id, "timestamp", action_type, page_id, duration_ms, app_version
+  FROM parsed ANTI JOIN bad_lines USING (file_name, line_no)
+)
+SELECT CAST("timestamp" AS DATE) AS date, user_id, count(*) AS events, count(DISTINCT page_id) AS pages,
+  CAST(coalesce(sum(duration_ms) FILTER (WHERE duration_ms >= 0), 0) AS BIGINT) AS total_duration_ms
+FROM good WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2"""

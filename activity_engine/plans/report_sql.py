@@ -163,6 +163,18 @@ WITH {SESSIONS.strip()}
 SELECT user_id, session_id, make_timestamp(first_ms * 1000) AS session_start,
   make_timestamp(last_ms * 1000) AS last_end, session_ms, events, actions FROM sessions"""
 
+#: Counts the open sessions at every moment at which their number can peak.
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+WITH spans AS (
+  SELECT session_start AS s, last_end AS e FROM ({SESSION_TABLE_SQL}) WHERE last_end > session_start
+), moments AS (
+  SELECT s AS moment FROM spans UNION SELECT date_trunc('day', s) FROM spans
+), counted AS (
+  SELECT moment, count(spans.s) AS n FROM moments LEFT JOIN spans ON spans.s <= moment AND spans.e > moment GROUP BY 1
+)
+SELECT CAST(moment AS DATE) AS date, max(n) AS peak_sessions, arg_max(moment, (n, -epoch_us(moment))) AS peak_at
+FROM counted GROUP BY 1"""
+
 SESSIONS_PER_DAY_SQL = f"""
 WITH {SESSIONS.strip()}
 SELECT CAST(make_timestamp(first_ms * 1000) AS DATE) AS date, count(*) AS sessions,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from activity_engine import runtime
 from activity_engine.functions.time import cutoff_timestamp, utc_date
 from activity_engine.operators import active_users as au
+from activity_engine.operators import concurrency
 from activity_engine.operators import profiles as pr
 from activity_engine.operators import quality as qa
 from activity_engine.operators import sessions as se
@@ -172,6 +173,11 @@ def session_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, the most sessions open at once and when that was reached first."""
+    return concurrency.peak_concurrent_sessions(_sessions(spark, root))
+
+
 def sessions_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Sessions started per UTC day, their mean length, share of one-event sessions."""
     s = _sessions(spark, root)

@@ -27,6 +27,7 @@ CASES = {
     "session_metrics": (reports.session_metrics, report_sql.SESSION_METRICS_SQL),
     "user_session_metrics": (reports.user_session_metrics, report_sql.USER_SESSION_METRICS_SQL),
     "session_table": (reports.session_table, report_sql.SESSION_TABLE_SQL),
+    "peak_concurrent_sessions": (reports.peak_concurrent_sessions, report_sql.PEAK_CONCURRENT_SESSIONS_SQL),
     "sessions_per_day": (reports.sessions_per_day, report_sql.SESSIONS_PER_DAY_SQL),
     "session_metrics_by_device": (reports.session_metrics_by_device, report_sql.SESSION_METRICS_BY_DEVICE_SQL),
     "session_length_histogram": (reports.session_length_histogram, report_sql.SESSION_LENGTH_HISTOGRAM_SQL),
