@@ -14,6 +14,7 @@ there are, the table doesn't grow; it just spares less work.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -155,10 +156,11 @@ def slots(phrases: np.ndarray, how: PhraseCounting) -> np.ndarray:
 
 def _scan(shard: DataFrame, table: np.ndarray, scan: int, how: PhraseCounting) -> DataFrame:
     """What one scan of a shard counts, by language and phrase."""
-    shared = shard.sparkSession.sparkContext.broadcast(table)
+    # Few entries are set at first, so the table packs well.
+    shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counting = Scan(shared.value, scan, how)
+        counting = Scan(np.frombuffer(zlib.decompress(shared.value), "u1"), scan, how)
         for batch in batches:
             for lang, data in _same_language(batch, how.piece_bytes):
                 for phrases, length, times in counting.count(lang, data):
@@ -170,7 +172,9 @@ def _scan(shard: DataFrame, table: np.ndarray, scan: int, how: PhraseCounting) -
                         names=["lang", "phrase", "words", "times"],
                     )
 
-    return shard.mapInArrow(run, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
+    counted = materialized(_summed([shard.mapInArrow(run, COUNTS)]), "phrase-counts")
+    shared.destroy()
+    return counted
 
 
 def _new_slots(frequent: DataFrame, how: PhraseCounting) -> np.ndarray:
@@ -210,7 +214,7 @@ def frequent_phrases(
     done: list[DataFrame] = []
     last_news = scan = 0
     while scan < last_news + how.shards:
-        done.append(materialized(_scan(shards[scan % how.shards], table, scan, how), "phrase-counts"))
+        done.append(_scan(shards[scan % how.shards], table, scan, how))
         # Phrases that are complete, or that were frequent before, are no news.
         recent = done[-how.shards :]
         counted = _summed(recent)
@@ -225,8 +229,7 @@ def frequent_phrases(
 
 
 def _summed(counts: list[DataFrame]) -> DataFrame:
-    joined = reduce(DataFrame.unionByName, counts)
-    return joined.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
+    return reduce(DataFrame.unionByName, counts).groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
 
 
 def _parts(phrase: str, first: int) -> tuple[Column, Column]:
