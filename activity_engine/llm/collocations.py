@@ -6,10 +6,13 @@ are counted side by side: a phrase joins in as soon as both phrases that are
 one word shorter are frequent, and stops after one full circle, when each shard
 has been counted once.
 
-A table of fixed size tells the tasks since which scan a phrase is frequent.
-Phrases that share an entry count as frequent from the same scan on, so a
-phrase may be counted for nothing, but never in part.  However many phrases
-there are, the table doesn't grow; it just spares less work.
+A phrase that is frequent over all shards has its share of occurrences in at
+least one, so it passes for frequent as soon as one scan finds that share.  A
+table of fixed size tells the tasks since which scan that is so.  Phrases that
+share an entry are added up and pass together, so a phrase may be counted for
+nothing, but never in part.  However many phrases there are, the table doesn't
+grow; it just spares less work.  In the end only phrases that passed are summed
+up over all scans, and those that are frequent indeed are returned.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ _BYTES = bytes(
 ).lower()
 #: Stands for "not frequent yet".
 _NEVER = 255
-COUNTS = "lang string, phrase string, words int, times long"
+COUNTS = "lang string, phrase string, words int, times long, entry int"
 
 
 @dataclass(frozen=True)
@@ -106,17 +109,17 @@ class Scan:
         """Whether phrases that joined in at scan ``since`` are still in their full circle."""
         return (since <= self.scan) & (self.scan < since.astype("i4") + self.how.shards)
 
-    def count(self, lang: str, data: bytes) -> Iterator[tuple[pa.Array, int, pa.Array]]:
-        """Phrases, their length in words, and how often each occurs."""
+    def count(self, lang: str, data: bytes) -> Iterator[tuple[pa.Array, int, pa.Array, np.ndarray]]:
+        """Phrases, their length in words, how often each occurs, and their table entries."""
         words, numbers = _words(data)
         inside = numbers >= 0
+        of_words = word_hashes(lang, words)
         if self.scan < self.how.shards:
             found = pc.value_counts(pa.array(numbers[inside]))
-            yield words.take(found.field(0)), 1, found.field(1)
+            yield words.take(found.field(0)), 1, found.field(1), slots(of_words[found.field(0).to_numpy()], self.how)
         if not self.scan:
             return
-        hashes = word_hashes(lang, words)[numbers]
-        phrases = hashes
+        phrases = hashes = of_words[numbers]
         for length in range(2, self.how.longest + 1):
             since = np.where(inside[: len(phrases)], self.table[slots(phrases, self.how)], _NEVER)
             joined = np.maximum(since[:-1], since[1:])
@@ -135,7 +138,7 @@ class Scan:
             first = np.empty(len(times), "i8")
             first[names[::-1]] = at[::-1]
             parts = [words.take(pa.array(numbers[first + i])) for i in range(length)]
-            yield pc.binary_join_element_wise(*parts, b" "), length, pa.array(times)
+            yield pc.binary_join_element_wise(*parts, b" "), length, pa.array(times), slots(phrases[first], self.how)
 
 
 def word_hashes(lang: str, words: pa.Array) -> np.ndarray:
@@ -155,7 +158,7 @@ def slots(phrases: np.ndarray, how: PhraseCounting) -> np.ndarray:
 
 
 def _scan(shard: DataFrame, table: np.ndarray, scan: int, how: PhraseCounting) -> DataFrame:
-    """What one scan of a shard counts, by language and phrase."""
+    """What the tasks of one scan count, by language and phrase; a phrase has a row from each."""
     # Few entries are set at first, so the table packs well.
     shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
 
@@ -163,43 +166,21 @@ def _scan(shard: DataFrame, table: np.ndarray, scan: int, how: PhraseCounting) -
         counting = Scan(np.frombuffer(zlib.decompress(shared.value), "u1"), scan, how)
         for batch in batches:
             for lang, data in _same_language(batch, how.piece_bytes):
-                for phrases, length, times in counting.count(lang, data):
+                for phrases, length, times, entries in counting.count(lang, data):
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.repeat(pa.scalar(lang), len(phrases)), phrases.cast(pa.string()),
                             pa.repeat(pa.scalar(length, pa.int32()), len(phrases)), times.cast(pa.int64()),
+                            pa.array(entries.astype("i4")),
                         ],
-                        names=["lang", "phrase", "words", "times"],
+                        names=["lang", "phrase", "words", "times", "entry"],
                     )
 
-    counted = materialized(_summed([shard.mapInArrow(run, COUNTS)]), "phrase-counts")
+    counted = materialized(shard.mapInArrow(run, COUNTS), "phrase-counts")
     shared.destroy()
     return counted
 
 
-def _new_slots(frequent: DataFrame, how: PhraseCounting) -> np.ndarray:
-    """The distinct table entries of the frequent phrases, at most as many as the table has."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty(0, "u8")]
-            for lang in pc.unique(batch.column(0)):
-                phrases = batch.filter(pc.equal(batch.column(0), lang)).column(1).cast(pa.binary())
-                split = pc.split_pattern(phrases, b" ")
-                words, begin = split.flatten(), split.offsets.to_numpy()[:-1]
-                hashes, length = word_hashes(lang.as_py(), words), np.diff(split.offsets.to_numpy())
-                begin = begin - split.offsets.to_numpy()[0]
-                value = hashes[begin]
-                for i in range(1, how.longest):
-                    more = np.flatnonzero(length > i)
-                    value[more] = longer(value[more], hashes[begin[more] + i])
-                found.append(slots(value, how))
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)).astype("i4"))], names=["slot"])
-
-    found = frequent.select("lang", "phrase").mapInArrow(run, "slot int").distinct()
-    return found.toArrow().column(0).to_numpy()
-
-
 def frequent_phrases(
     docs: DataFrame, lang: str = "lang", text: str = "text", how: PhraseCounting = PhraseCounting()
 ) -> tuple[DataFrame, DataFrame]:
@@ -211,25 +192,29 @@ def frequent_phrases(
     """
     shards = _shards(docs, lang, text, how.shards)
     table = np.full(1 << how.table_bits, _NEVER, "u1")
-    done: list[DataFrame] = []
+    share = -(-how.least // how.shards)
+    counts: list[DataFrame] = []
+    passed: list[DataFrame] = []
     last_news = scan = 0
     while scan < last_news + how.shards:
-        done.append(_scan(shards[scan % how.shards], table, scan, how))
-        # Phrases that are complete, or that were frequent before, are no news.
-        recent = done[-how.shards :]
-        counted = _summed(recent)
-        entries = _new_slots(counted.where((F.col("times") >= how.least) & (F.col("words") < how.longest)), how)
+        counts.append(_scan(shards[scan % how.shards], table, scan, how))
+        found = counts[-1].groupBy("entry").agg(F.sum("times").alias("times"), F.min("words").alias("words"))
+        passed.append(materialized(found.where(F.col("times") >= share).select("entry", "words"), "passed-entries"))
         scan += 1
+        # At most as many as the table has entries.
+        entries = passed[-1].where(F.col("words") < how.longest).select("entry").toArrow().column(0).to_numpy()
         fresh = entries[table[entries] == _NEVER]
         if len(fresh):
             table[fresh], last_news = scan, scan
-    totals = _summed(done)
-    n = totals.where("words = 1").groupBy("lang").agg(F.sum("times").alias("n"))
-    return totals.where(F.col("times") >= how.least), n
-
-
-def _summed(counts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, counts).groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
+    counted = reduce(DataFrame.unionByName, counts)
+    n = counted.where("words = 1").groupBy("lang").agg(F.sum("times").alias("n"))
+    chosen = materialized(reduce(DataFrame.unionByName, passed).select("entry").distinct(), "passed-entries")
+    totals = (
+        counted.join(chosen, "entry", "left_semi")
+        .groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
+        .where(F.col("times") >= how.least)
+    )
+    return totals, n
 
 
 def _parts(phrase: str, first: int) -> tuple[Column, Column]:
