@@ -4,6 +4,8 @@
     python -m activity_engine convert-datasets --root DIR --out DIR [--datasets NAME ...]
     python -m activity_engine active-users     (--root | --csv) DIR --out DIR [--as-of YYYY-MM-DD]
     python -m activity_engine session-metrics  (--root | --csv) DIR --out DIR [--from-csv]
+    python -m activity_engine csv-reports      --csv DIR --profiles DIR --out DIR [--as-of YYYY-MM-DD]
+    python -m activity_engine repair-users     --root DIR --out DIR
     python -m activity_engine skew-join        --root DIR --out DIR [--optimized] [--partitions N]
 
 ``--root`` is the folder holding the tables, ``--csv`` one of CSV files with
@@ -20,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from activity_engine.operators import sessions as se
 from activity_engine.plans import jobs
+from activity_engine.plans.user_tables import repair_user_ids
 from activity_engine.schemas import INTERACTION_CSV_SCHEMA, INTERACTIONS, PROFILE_CSV_SCHEMA, PROFILES
 from activity_engine.sources import tables
 from activity_engine.sources.files import csv_to_parquet, read_csv, write_parquet
@@ -50,6 +53,10 @@ def build_parser() -> argparse.ArgumentParser:
     active.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="reporting date (default: today)")
     sessions = job("session-metrics", "per-user mean session length and actions per session", "--root", "--csv")
     sessions.add_argument("--from-csv", action="store_true", help="read the CSV export instead of Parquet")
+    both = job("csv-reports", "convert both CSV datasets, report active users and sessions by period", "--csv")
+    both.add_argument("--profiles", required=True, help="folder of profile CSV files with header lines")
+    both.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="reporting date (default: today)")
+    job("repair-users", "interactions with every user id in one form, and the list of changed ids")
     join = job("skew-join", "events joined to profile rows with hot user ids salted")
     join.add_argument("--optimized", action="store_true", help="salt only keys above 5%% and merge-join")
     join.add_argument("--partitions", type=int, default=75, help="partitions for the optimized join")
@@ -65,6 +72,15 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             spark, tables.csv_lines(spark, args.root), tables.dataset_columns(spark, args.root), args.out, args.datasets
         )
         return
+    if args.job == "csv-reports":
+        report = jobs.csv_folder_reports(spark, args.csv, args.profiles, args.out, args.as_of or dt.date.today())
+        write_parquet(report, f"{args.out}/report")
+        return
+    if args.job == "repair-users":
+        events, profiles = tables.interactions(spark, args.root), tables.profiles(spark, args.root)
+        changed = repair_user_ids(events, profiles, f"{args.out}/{INTERACTIONS}")
+        write_parquet(changed, f"{args.out}/changed_ids")
+        return
     if args.job == "active-users":
         as_of = args.as_of or dt.date.today()
         if args.csv:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from activity_engine.functions.time import MICROS_PER_DAY, month_start, utc_date
 from activity_engine.operators.skew import plan_hot_keys, salted_join
 from activity_engine.schemas import PROFILE_ATTRIBUTES
 
@@ -62,17 +63,67 @@ def _with_next_time(df: DataFrame, user: str, time_col: str, order: list[Column]
     return joined.withColumn("_next", F.coalesce(F.col("_next"), F.col("_after"))).drop("_day", "_after")
 
 
+def _with_previous(df: DataFrame, user: str, time_col: str, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the ``value``, never null, of the user's previous row in ``order``.
+
+    As in :func:`_with_next_time`, rows are windowed per (user, day), and the
+    first row of a day takes the last value of the user's previous day with rows.
+    """
+    day = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(VERSION_BUCKET_SECONDS)).cast("long")
+    in_day = Window.partitionBy(user, "_day").orderBy(*order)
+    within = df.withColumn("_day", day).withColumns(
+        {name: F.lag(value).over(in_day), "_closes": F.lead(F.lit(1)).over(in_day).isNull()}
+    )
+    before = within.where("_closes").select(
+        user, "_day", F.lag(value).over(Window.partitionBy(user).orderBy("_day")).alias("_before")
+    )
+    joined = within.join(before, [user, "_day"], "inner")
+    return joined.withColumn(name, F.coalesce(F.col(name), F.col("_before"))).drop("_day", "_closes", "_before")
+
+
+def _distinct_versions(profiles: DataFrame, user: str) -> DataFrame:
+    """The versions of known users at known times, exact copies once."""
+    return profiles.where(F.col(user).isNotNull() & F.col("updated_at").isNotNull()).dropDuplicates(
+        [user, *PROFILE_ATTRIBUTES, "updated_at"]
+    )
+
+
+def _version_order() -> list[Column]:
+    return [F.col("updated_at").asc()] + [F.col(c).asc_nulls_last() for c in PROFILE_ATTRIBUTES]
+
+
+def subscription_changes(profiles: DataFrame, user: str = "user_id") -> DataFrame:
+    """Per month and pair of subscription types, how many changes from one to the other.
+
+    Versions without a type are left out, and versions that repeat the type
+    before them alter nothing.  Returns ``month`` (its first day, UTC),
+    ``from_type``, ``to_type``, ``changes`` and ``avg_days_before``: the mean time
+    since the user's previous change, or their first version, in days.
+    """
+    versions = _distinct_versions(profiles, user).where(F.col("subscription_type").isNotNull())
+    typed = _with_previous(versions, user, "updated_at", _version_order(), "subscription_type", "from_type")
+    # The first version and all changes: where a stay on one type begins.
+    begins = typed.where(F.col("from_type").isNull() | (F.col("from_type") != F.col("subscription_type")))
+    stays = _with_previous(begins, user, "updated_at", _version_order(), "updated_at", "_began")
+    micros = F.unix_micros("updated_at") - F.unix_micros("_began")
+    return (
+        stays.where(F.col("from_type").isNotNull())
+        .groupBy(month_start(utc_date("updated_at")).cast("date").alias("month"), "from_type", F.col("subscription_type").alias("to_type"))
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            # Whole numbers are summed up, so the order of rows makes no difference.
+            (F.sum(micros.cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)) / F.lit(MICROS_PER_DAY)).alias("avg_days_before"),
+        )
+    )
+
+
 def user_profile_history(profiles: DataFrame, user: str = "user_id") -> DataFrame:
     """Every distinct version with ``valid_from``/``valid_to`` and ``is_current``.
 
     Versions are ordered by ``updated_at`` then the attributes; each is
     valid until the next version's ``updated_at``.
     """
-    versions = profiles.where(F.col(user).isNotNull() & F.col("updated_at").isNotNull()).dropDuplicates(
-        [user, *PROFILE_ATTRIBUTES, "updated_at"]
-    )
-    order = [F.col("updated_at").asc()] + [F.col(c).asc_nulls_last() for c in PROFILE_ATTRIBUTES]
-    linked = _with_next_time(versions, user, "updated_at", order)
+    linked = _with_next_time(_distinct_versions(profiles, user), user, "updated_at", _version_order())
     return linked.select(
         user,
         *PROFILE_ATTRIBUTES,

@@ -70,7 +70,7 @@ def _decimal(value: int) -> Column:
     return F.lit(Decimal(value)).cast("decimal(38,0)")
 
 
-def _event_order(df: DataFrame, ts: str, dur: str) -> list[Column]:
+def event_order(df: DataFrame, ts: str, dur: str) -> list[Column]:
     cols = [F.col(ts).asc_nulls_first(), F.col(dur).asc_nulls_last()]
     cols += [F.col(c).asc_nulls_last() for c in TIEBREAK_COLUMNS if c in df.columns]
     return cols
@@ -146,7 +146,7 @@ def _local_pass(
     unknown gap; :func:`_bucket_fixes` corrects it.
     """
     rows = _with_buckets(df, user, ts, dur, bucket_seconds, heavy)
-    in_bucket = Window.partitionBy(*_KEYS).orderBy(*_event_order(df, ts, dur))
+    in_bucket = Window.partitionBy(*_KEYS).orderBy(*event_order(df, ts, dur))
     peers = Window.partitionBy(*_KEYS).orderBy(F.col(ts).asc_nulls_first())
     gap = F.col("_start") - F.lag("_end").over(in_bucket)
     out = rows.withColumns(

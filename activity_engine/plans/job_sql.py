@@ -126,6 +126,22 @@ SELECT user_id,
   CAST(sum(actions) AS DOUBLE) / count(*) AS avg_actions_per_session
 FROM sessions GROUP BY user_id"""
 
+CSV_FOLDER_REPORTS_SQL = f"""
+WITH {_CSV_SESSIONS.strip()},
+begun AS (SELECT CAST(make_timestamp(first_ms * 1000) AS DATE) AS date, session_ms FROM sessions
+          WHERE make_timestamp(first_ms * 1000) >= TIMESTAMP '2024-04-01 00:00:00'),
+grains AS (SELECT 'day' AS grain, date AS period_start, session_ms FROM begun
+           UNION ALL SELECT 'month', CAST(date_trunc('month', date) AS DATE), session_ms FROM begun),
+lengths AS (SELECT grain, period_start, count(*) AS sessions, avg(session_ms) / 1000 AS avg_session_duration_sec
+            FROM grains GROUP BY 1, 2)
+SELECT grain, period_start, active_users, coalesce(sessions, 0) AS sessions, avg_session_duration_sec
+FROM ({ACTIVE_USERS_JOB_SQL}) LEFT JOIN lengths USING (grain, period_start)"""
+
+REPAIR_USER_IDS_JOB_SQL = """
+SELECT user_id, lower(trim(user_id)) AS repaired_id, count(*) AS events,
+  lower(trim(user_id)) IN (SELECT user_id FROM user_metadata WHERE user_id IS NOT NULL) AS has_profile
+FROM user_interactions WHERE user_id <> lower(trim(user_id)) GROUP BY 1"""
+
 INTERACTIONS_DAILY_PARTITIONED_WRITE_SQL = """
 SELECT user_id, timezone('UTC', "timestamp") AS "timestamp", action_type, page_id, duration_ms,
   app_version, timezone('UTC', received_at) AS received_at,

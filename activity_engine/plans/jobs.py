@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from activity_engine import runtime
-from activity_engine.functions.time import utc_date
+from activity_engine.functions.time import month_start, utc_date
 from activity_engine.operators import active_users as au
 from activity_engine.operators import sessions as se
 from activity_engine.operators import skew
 from activity_engine.plans.reports import REPORT_AS_OF
+from activity_engine.plans.user_tables import repair_user_ids
 from activity_engine.schemas import (
     INTERACTION_CSV_SCHEMA,
     INTERACTION_SCHEMA,
@@ -29,6 +30,7 @@ from activity_engine.schemas import (
 from activity_engine.sources import tables
 from activity_engine.sources.csv_lines import header_matches, line_verdicts, parse_csv_lines
 from activity_engine.sources.files import (
+    csv_to_parquet,
     read_exported_csv,
     write_csv,
     write_parquet,
@@ -211,11 +213,56 @@ def session_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return se.user_session_metrics(se.session_table(rows))
 
 
+def csv_folder_reports(
+    spark: SparkSession, interaction_files: str, profile_files: str, out: str, as_of: dt.date
+) -> DataFrame:
+    """Convert two folders of CSV files and report active users and sessions.
+
+    Writes below ``out``, replacing earlier output: both datasets as typed Parquet,
+    and ``user_session_metrics``.  Returns, by day and by month of the year before
+    ``as_of`` (with no upper bound), ``active_users``, the ``sessions`` that start
+    in the period and their mean length, in order of time.  Sessions are formed
+    over all rows, so one that began before the year is not cut.
+    """
+    out = out.rstrip("/")
+    csv_to_parquet(spark, profile_files, f"{out}/{PROFILES}", PROFILE_CSV_SCHEMA)
+    csv_to_parquet(spark, interaction_files, f"{out}/{INTERACTIONS}", INTERACTION_CSV_SCHEMA)
+    events = spark.read.parquet(f"{out}/{INTERACTIONS}")
+    sessions = runtime.materialized(se.session_table(events), "sessions")
+    write_parquet(se.user_session_metrics(sessions), f"{out}/user_session_metrics")
+
+    users = au.active_users_by_grain(au.recent_events(events, as_of))
+    begun = au.recent_events(sessions, as_of, ts="session_start").withColumn("_date", utc_date("session_start"))
+    per_day = begun.groupBy("_date").agg(
+        F.count(F.lit(1)).alias("_sessions"), F.sum("session_ms").alias("_ms"), F.count("session_ms").alias("_known")
+    )
+    periods = F.create_map(F.lit("day"), F.col("_date"), F.lit("month"), month_start("_date"))
+    lengths = (
+        per_day.select("*", F.explode(periods).alias("grain", "period_start"))
+        .groupBy("grain", "period_start")
+        .agg(
+            F.sum("_sessions").alias("sessions"),
+            (F.sum("_ms") / F.sum("_known") / F.lit(1000)).alias("avg_session_duration_sec"),
+        )
+    )
+    return (
+        users.join(lengths, ["grain", "period_start"], "left")
+        .withColumn("sessions", F.coalesce("sessions", F.lit(0).cast("long")))
+        .orderBy("grain", "period_start")
+    )
+
+
 def session_metrics_parquet_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-user mean session length and actions from the typed Parquet table."""
     return se.user_session_metrics(se.session_table(tables.interactions(spark, root)))
 
 
+def repair_user_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the interactions with repaired user ids; returns the ids that were changed."""
+    out = runtime.new_work_dir(spark, "repaired-interactions")
+    return repair_user_ids(tables.interactions(spark, root), tables.profiles(spark, root), out)
+
+
 def skew_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Events joined to all their profile rows, top-ten user ids salted, broadcast join."""
     return skew.enrich_events(

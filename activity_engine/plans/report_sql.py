@@ -175,6 +175,36 @@ WITH spans AS (
 SELECT CAST(moment AS DATE) AS date, max(n) AS peak_sessions, arg_max(moment, (n, -epoch_us(moment))) AS peak_at
 FROM counted GROUP BY 1"""
 
+SESSION_ACTION_FUNNEL_SQL = f"""
+WITH {SESSIONS.strip()},
+v AS (SELECT *, min("timestamp") FILTER (lower(action_type) = 'view') OVER s AS viewed_at
+      FROM numbered WINDOW s AS (PARTITION BY user_id, session_id)),
+e AS (SELECT *, min("timestamp") FILTER (lower(action_type) = 'edit' AND "timestamp" > viewed_at) OVER s AS edited_at
+      FROM v WINDOW s AS (PARTITION BY user_id, session_id)),
+reached AS (
+  SELECT CAST(make_timestamp(min(start_ms) * 1000) AS DATE) AS date,
+    count(*) FILTER (lower(action_type) = 'view') > 0 AS viewed, count(edited_at) > 0 AS edited,
+    count(*) FILTER (lower(action_type) = 'share' AND "timestamp" > edited_at) > 0 AS shared
+  FROM e GROUP BY user_id, session_id)
+SELECT date, count(*) AS sessions, count(*) FILTER (viewed) AS viewed_sessions,
+  count(*) FILTER (edited) AS edited_sessions, count(*) FILTER (shared) AS shared_sessions,
+  CAST(count(*) FILTER (shared) AS DOUBLE) / count(*) AS funnel_share
+FROM reached GROUP BY 1"""
+
+_DISTINCT_EVENTS = """(
+  SELECT user_id, "timestamp", action_type, page_id, duration_ms, app_version, min(received_at) AS received_at
+  FROM user_interactions WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL)"""
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH {session_ctes(_DISTINCT_EVENTS, TABLE_TIEBREAK).strip()},
+steps AS (
+  SELECT user_id, page_id AS from_page, lead(page_id) OVER (PARTITION BY user_id, session_id
+    ORDER BY "timestamp", duration_ms ASC NULLS LAST{TABLE_TIEBREAK}) AS to_page
+  FROM numbered WHERE page_id IS NOT NULL)
+SELECT from_page, to_page, count(*) AS moves, count(DISTINCT user_id) AS users,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM steps WHERE from_page <> to_page GROUP BY 1, 2"""
+
 SESSIONS_PER_DAY_SQL = f"""
 WITH {SESSIONS.strip()}
 SELECT CAST(make_timestamp(first_ms * 1000) AS DATE) AS date, count(*) AS sessions,
@@ -247,6 +277,20 @@ SELECT user_id, join_date, country, device_type, subscription_type,
 FROM v WINDOW w AS (PARTITION BY user_id ORDER BY updated_at, join_date NULLS LAST,
   country NULLS LAST, device_type NULLS LAST, subscription_type NULLS LAST)"""
 
+SUBSCRIPTION_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT user_id, join_date, country, device_type, subscription_type, updated_at
+           FROM user_metadata
+           WHERE user_id IS NOT NULL AND updated_at IS NOT NULL AND subscription_type IS NOT NULL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at, join_date NULLS LAST,
+             country NULLS LAST, device_type NULLS LAST, subscription_type) AS n FROM v),
+typed AS (SELECT *, lag(subscription_type) OVER (PARTITION BY user_id ORDER BY n) AS from_type FROM placed),
+begins AS (SELECT *, lag(updated_at) OVER (PARTITION BY user_id ORDER BY n) AS began
+           FROM typed WHERE from_type IS NULL OR from_type <> subscription_type)
+SELECT CAST(date_trunc('month', timezone('UTC', updated_at)) AS DATE) AS month, from_type,
+  subscription_type AS to_type, count(*) AS changes,
+  avg((epoch_us(updated_at) - epoch_us(began)) / 86400000000.0) AS avg_days_before
+FROM begins WHERE from_type IS NOT NULL GROUP BY 1, 2, 3"""
+
 PROFILE_MERGE_UPSERT_SQL = """
 SELECT user_id, join_date, country, device_type, subscription_type,
   timezone('UTC', updated_at) AS updated_at FROM (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from activity_engine import runtime
 from activity_engine.functions.time import cutoff_timestamp, utc_date
 from activity_engine.operators import active_users as au
-from activity_engine.operators import concurrency
+from activity_engine.operators import concurrency, journeys
 from activity_engine.operators import profiles as pr
 from activity_engine.operators import quality as qa
 from activity_engine.operators import sessions as se
@@ -178,6 +178,16 @@ def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
     return concurrency.peak_concurrent_sessions(_sessions(spark, root))
 
 
+def session_action_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, the sessions with a view, then an edit, then a share."""
+    return journeys.session_action_funnel(tables.interactions(spark, root))
+
+
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often one page follows another within a session, each event taken once."""
+    return journeys.page_transitions(qa.dedupe_interactions(tables.interactions(spark, root)))
+
+
 def sessions_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Sessions started per UTC day, their mean length, share of one-event sessions."""
     s = _sessions(spark, root)
@@ -314,6 +324,11 @@ def user_profile_history(spark: SparkSession, root: str) -> DataFrame:
     return pr.user_profile_history(tables.profiles(spark, root))
 
 
+def subscription_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, changes from one subscription type to another and the time before them."""
+    return pr.subscription_changes(tables.profiles(spark, root))
+
+
 def profile_merge_upsert(
     spark: SparkSession, root: str, split: dt.date = dt.date(2025, 1, 1)
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stored tables from which single users can be erased.
+"""Tables by user: bringing ids to one form, and erasing single users.
 
 A table is stored in parts by user, so that all rows of a user, under every
 spelling of the id, lie in one part.  Erasing reads and rewrites the parts of the
@@ -85,3 +85,27 @@ def erase_users(
 def stored_rows(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a table that :func:`store_by_user` wrote."""
     return spark.read.parquet(path).drop(PART)
+
+
+def repair_user_ids(events: DataFrame, profiles: DataFrame, path: str, *, user: str = "user_id") -> DataFrame:
+    """Write ``events`` to ``path`` with every user id in one form; returns what was changed.
+
+    The form is the id without spaces around it, in small letters.  All else
+    stays as it is, rows without a user and repeated rows too.  ``path`` is
+    replaced and must not be where ``events`` are read from.
+
+    Returns one row per id that was changed: ``user_id`` as it was, ``repaired_id``,
+    its ``events``, and ``has_profile``, whether ``profiles`` hold the repaired
+    form.  Run on the written table, it returns none.
+    """
+    write_parquet(events.withColumn(user, same_user(F.col(user))), path)
+    changed = (
+        events.where(F.col(user) != same_user(F.col(user)))
+        .groupBy(F.col(user).alias("user_id"))
+        .agg(F.count(F.lit(1)).alias("events"))
+        .withColumn("repaired_id", same_user(F.col("user_id")))
+    )
+    known = profiles.select(F.col(user).alias("repaired_id"), F.lit(True).alias("_known")).distinct()
+    return changed.join(known, "repaired_id", "left").select(
+        "user_id", "repaired_id", "events", F.coalesce("_known", F.lit(False)).alias("has_profile")
+    )

@@ -28,6 +28,8 @@ CASES = {
     "user_session_metrics": (reports.user_session_metrics, report_sql.USER_SESSION_METRICS_SQL),
     "session_table": (reports.session_table, report_sql.SESSION_TABLE_SQL),
     "peak_concurrent_sessions": (reports.peak_concurrent_sessions, report_sql.PEAK_CONCURRENT_SESSIONS_SQL),
+    "session_action_funnel": (reports.session_action_funnel, report_sql.SESSION_ACTION_FUNNEL_SQL),
+    "page_transitions": (reports.page_transitions, report_sql.PAGE_TRANSITIONS_SQL),
     "sessions_per_day": (reports.sessions_per_day, report_sql.SESSIONS_PER_DAY_SQL),
     "session_metrics_by_device": (reports.session_metrics_by_device, report_sql.SESSION_METRICS_BY_DEVICE_SQL),
     "session_length_histogram": (reports.session_length_histogram, report_sql.SESSION_LENGTH_HISTOGRAM_SQL),
@@ -39,6 +41,7 @@ CASES = {
     "hot_pages": (reports.hot_pages, report_sql.HOT_PAGES_SQL),
     "latest_user_profile": (reports.latest_user_profile, report_sql.LATEST_USER_PROFILE_SQL),
     "user_profile_history": (reports.user_profile_history, report_sql.USER_PROFILE_HISTORY_SQL),
+    "subscription_changes": (reports.subscription_changes, report_sql.SUBSCRIPTION_CHANGES_SQL),
     "profile_merge_upsert": (reports.profile_merge_upsert, report_sql.PROFILE_MERGE_UPSERT_SQL),
     "enrich_events_latest_profile": (reports.enrich_events_latest_profile, report_sql.ENRICH_EVENTS_LATEST_PROFILE_SQL),
     "events_with_profile_as_of": (reports.events_with_profile_as_of, report_sql.EVENTS_WITH_PROFILE_AS_OF_SQL),
@@ -64,6 +67,7 @@ CASES = {
     "active_users_job": (jobs.active_users_job, job_sql.ACTIVE_USERS_JOB_SQL),
     "session_metrics_job": (jobs.session_metrics_job, job_sql.SESSION_METRICS_JOB_SQL),
     "session_metrics_parquet_job": (jobs.session_metrics_parquet_job, report_sql.USER_SESSION_METRICS_SQL),
+    "repair_user_ids_job": (jobs.repair_user_ids_job, job_sql.REPAIR_USER_IDS_JOB_SQL),
     "skew_join_job": (jobs.skew_join_job, report_sql.SKEW_JOIN_SQL),
     "skew_join_optimized_job": (jobs.skew_join_optimized_job, report_sql.SKEW_JOIN_SQL),
 }
