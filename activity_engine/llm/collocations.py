@@ -181,6 +181,17 @@ def _scan(shard: DataFrame, table: np.ndarray, scan: int, how: PhraseCounting) -
     return counted
 
 
+def _of_entries(counted: DataFrame, passed: DataFrame) -> DataFrame:
+    """The counts whose table entry passed, found without a shuffle of the others.
+
+    Every entry is one bit, so tasks get at most the table's size in bits, 64 to a row.
+    """
+    bit = F.expr("shiftleft(1L, entry & 63)")
+    bits = materialized(passed.groupBy(F.expr("entry >> 6").alias("row")).agg(F.bit_or(bit).alias("bits")), "passed-entries")
+    found = counted.join(F.broadcast(bits), F.expr("entry >> 6") == F.col("row"))
+    return found.where("bit_get(bits, entry & 63) = 1").drop("row", "bits")
+
+
 def frequent_phrases(
     docs: DataFrame, lang: str = "lang", text: str = "text", how: PhraseCounting = PhraseCounting()
 ) -> tuple[DataFrame, DataFrame]:
@@ -208,9 +219,8 @@ def frequent_phrases(
             table[fresh], last_news = scan, scan
     counted = reduce(DataFrame.unionByName, counts)
     n = counted.where("words = 1").groupBy("lang").agg(F.sum("times").alias("n"))
-    chosen = materialized(reduce(DataFrame.unionByName, passed).select("entry").distinct(), "passed-entries")
     totals = (
-        counted.join(chosen, "entry", "left_semi")
+        _of_entries(counted, reduce(DataFrame.unionByName, passed))
         .groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
         .where(F.col("times") >= how.least)
     )
