@@ -42,6 +42,34 @@ def test_jobs_read_a_folder_of_csv_files(spark, tmp_path):
     assert {r[0] for r in result("session-metrics")} == {"u1", "u2"}
 
 
+def test_csv_reports_write_tables_and_report(spark, tmp_path):
+    for name, text in {
+        "events": "user_id,timestamp,action_type,page_id,duration_ms,app_version\n"
+        "u1,2024-03-31 23:50:00,view,p1,2000,1.0\nu1,2024-04-01 00:10:00,view,p1,4000,1.0\n,2024-04-02 00:00:00,view,p1,,1.0\n",
+        "profiles": "user_id,join_date,country,device_type,subscription_type\nu1,2024-01-01,DE,desktop-mac,free\n",
+    }.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_text(text)
+    out = runtime.new_work_dir(spark, "cli-test")
+    folders = ["--csv", str(tmp_path / "events"), "--profiles", str(tmp_path / "profiles"), "--out", out]
+    cli.run(spark, cli.build_parser().parse_args(["csv-reports", *folders, "--as-of", "2025-04-01"]))
+    # The session that began before the first reported day belongs to no period.
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/report").collect()) == [
+        ("day", dt.date(2024, 4, 1), 1, 0, None), ("day", dt.date(2024, 4, 2), 0, 1, None),
+        ("month", dt.date(2024, 4, 1), 1, 1, None),
+    ]
+    assert spark.read.parquet(f"{out}/user_metadata").count() == 1
+    assert spark.read.parquet(f"{out}/user_session_metrics").count() == 2
+
+
+def test_repairing_users_writes_the_table_and_the_changes(spark):
+    out = runtime.new_work_dir(spark, "cli-test")
+    cli.run(spark, cli.build_parser().parse_args(["repair-users", "--root", data_dir("odd"), "--out", out]))
+    events = spark.read.parquet(f"{data_dir('odd')}/user_interactions.parquet")
+    assert spark.read.parquet(f"{out}/user_interactions").count() == events.count()
+    assert spark.read.parquet(f"{out}/changed_ids").columns == ["user_id", "repaired_id", "events", "has_profile"]
+
+
 def test_unknown_job_is_rejected():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["nope", "--root", "x", "--out", "y"])
