@@ -10,6 +10,7 @@ from activity_engine.schemas import EVENT_COLUMNS
 
 LATENESS_SECONDS = 3600
 STALE_SECONDS = 30 * 86400
+HOUR_MICROS = 3_600_000_000
 #: Durations that agree above these low bits (of milliseconds) form a band.
 BAND_BITS = 12
 
@@ -32,6 +33,35 @@ def redelivered_events(df: DataFrame, columns: list[str] = EVENT_COLUMNS) -> Dat
     )
 
 
+def overactive_accounts(df: DataFrame, limit: int, *, user: str = "user_id", ts: str = "timestamp") -> DataFrame:
+    """Users with more than ``limit`` actions within some 60 minutes.
+
+    Every action opens such a period.  Rows are counted by hour of the clock, and
+    each also appears in the hour before, whose periods may reach it; so no
+    user's whole timeline meets in one task.  Rows without a user or a time are
+    left out; repeated rows should be removed before.
+
+    Returns the user, their ``actions``, the most in one period as
+    ``peak_actions``, and ``peak_start``, when the first such period begins.
+    """
+    at = F.unix_micros(ts)
+    hour = F.floor(at / F.lit(HOUR_MICROS))
+    places = F.array(
+        F.struct(hour.alias("hour"), F.lit(True).alias("own")), F.struct((hour - 1).alias("hour"), F.lit(False).alias("own"))
+    )
+    rows = df.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).select(user, at.alias("_at"), F.inline(places))
+    period = Window.partitionBy(user, "hour").orderBy("_at").rangeBetween(0, HOUR_MICROS - 1)
+    counted = rows.withColumn("_n", F.count(F.lit(1)).over(period)).where("own")
+    # Of equal counts, the earliest has the largest negated time.
+    peak = F.max(F.struct("_n", (-F.col("_at")).alias("_at")))
+    return (
+        counted.groupBy(user)
+        .agg(F.count(F.lit(1)).alias("actions"), peak.alias("_peak"))
+        .where(F.col("_peak._n") > limit)
+        .select(user, "actions", F.col("_peak._n").alias("peak_actions"), F.timestamp_micros(-F.col("_peak._at")).alias("peak_start"))
+    )
+
+
 def late_arrivals(df: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Per event day: rows, rows later than ``lateness_seconds``, worst delay."""
     delay = F.floor(

@@ -137,6 +137,18 @@ lengths AS (SELECT grain, period_start, count(*) AS sessions, avg(session_ms) /
 SELECT grain, period_start, active_users, coalesce(sessions, 0) AS sessions, avg_session_duration_sec
 FROM ({ACTIVE_USERS_JOB_SQL}) LEFT JOIN lengths USING (grain, period_start)"""
 
+OVERACTIVE_ACCOUNTS_JOB_SQL = """
+WITH distinct_events AS (
+  SELECT DISTINCT user_id, "timestamp", action_type, page_id, duration_ms, app_version
+  FROM user_interactions WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL
+), counted AS (
+  SELECT user_id, "timestamp", count(*) OVER (PARTITION BY user_id ORDER BY epoch_us("timestamp")
+    RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS n FROM distinct_events
+), peaks AS (SELECT *, max(n) OVER (PARTITION BY user_id) AS peak FROM counted)
+SELECT user_id, count(*) AS actions, max(peak) AS peak_actions,
+  timezone('UTC', min("timestamp") FILTER (n = peak)) AS peak_start
+FROM peaks WHERE peak > 30 GROUP BY 1"""
+
 REPAIR_USER_IDS_JOB_SQL = """
 SELECT user_id, lower(trim(user_id)) AS repaired_id, count(*) AS events,
   lower(trim(user_id)) IN (SELECT user_id FROM user_metadata WHERE user_id IS NOT NULL) AS has_profile

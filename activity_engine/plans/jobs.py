@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from activity_engine import runtime
 from activity_engine.functions.time import month_start, utc_date
 from activity_engine.operators import active_users as au
+from activity_engine.operators import quality as qa
 from activity_engine.operators import sessions as se
 from activity_engine.operators import skew
 from activity_engine.plans.reports import REPORT_AS_OF
@@ -263,6 +264,23 @@ def repair_user_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return repair_user_ids(tables.interactions(spark, root), tables.profiles(spark, root), out)
 
 
+def without_overactive_accounts(events: DataFrame, path: str, limit: int) -> DataFrame:
+    """Write ``events`` without the users who act too often; returns those users.
+
+    All other rows stay as they are, repeated ones and those without a user too.
+    ``path`` is replaced and must not be where ``events`` are read from.
+    """
+    found = runtime.materialized(qa.overactive_accounts(qa.dedupe_interactions(events), limit), "overactive-accounts")
+    write_parquet(events.join(found.select("user_id"), "user_id", "left_anti").select(*events.columns), path)
+    return found
+
+
+def overactive_accounts_job(spark: SparkSession, root: str, limit: int = 30) -> DataFrame:
+    """Write the interactions without accounts of over ``limit`` actions in 60 minutes; returns these."""
+    out = runtime.new_work_dir(spark, "interactions-of-people")
+    return without_overactive_accounts(tables.interactions(spark, root), out, limit)
+
+
 def skew_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Events joined to all their profile rows, top-ten user ids salted, broadcast join."""
     return skew.enrich_events(

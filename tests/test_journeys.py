@@ -11,7 +11,8 @@ import pytest
 from activity_engine.operators.journeys import page_transitions, session_action_funnel
 from activity_engine.operators.profiles import subscription_changes
 from activity_engine.operators.quality import dedupe_interactions
-from activity_engine.plans import report_sql
+from activity_engine.plans import job_sql, report_sql
+from activity_engine.plans.jobs import without_overactive_accounts
 from activity_engine.plans.user_tables import repair_user_ids
 from activity_engine.runtime import new_work_dir
 from activity_engine.schemas import INTERACTION_SCHEMA, PROFILE_SCHEMA
@@ -88,3 +89,19 @@ def test_repaired_ids_need_no_second_repair(spark):
     written = spark.read.parquet(path)
     assert rows_of(written) == {("a", 1): 2, ("a", 2): 1, ("b", 3): 1, (None, 4): 1, ("", 5): 1}
     assert repair_user_ids(written, profiles, new_work_dir(spark, "again")).count() == 0
+
+
+def test_overactive_accounts_are_found_across_hours_and_removed(spark):
+    def acts(user, n, seconds):
+        return [(user, START + dt.timedelta(minutes=40, seconds=i * seconds), "view", f"p{i}", 0, "1", START) for i in range(n)]
+
+    # 31 actions in just under an hour, in exactly an hour, and 30 at once.
+    rows = [*acts("busy", 31, 119), *acts("busy ", 31, 120), *acts("calm", 30, 0), *acts(None, 50, 1), ("calm", None, "view", None, 0, "1", START)]
+    events, con = stored(spark, rows + rows[:31], INTERACTION_SCHEMA, "user_interactions")
+    path = new_work_dir(spark, "kept")
+    found = without_overactive_accounts(events, path, 30)
+    assert [tuple(r)[:3] for r in found.collect()] == [("busy", 31, 31)]
+    assert_same_rows(found, con, job_sql.OVERACTIVE_ACCOUNTS_JOB_SQL)
+    kept = spark.read.parquet(path)
+    assert rows_of(kept) == rows_of(events.where("user_id is null or user_id <> 'busy'"))
+    assert without_overactive_accounts(kept, new_work_dir(spark, "again"), 30).count() == 0

@@ -67,6 +67,7 @@ CASES = {
     "active_users_job": (jobs.active_users_job, job_sql.ACTIVE_USERS_JOB_SQL),
     "session_metrics_job": (jobs.session_metrics_job, job_sql.SESSION_METRICS_JOB_SQL),
     "session_metrics_parquet_job": (jobs.session_metrics_parquet_job, report_sql.USER_SESSION_METRICS_SQL),
+    "overactive_accounts_job": (jobs.overactive_accounts_job, job_sql.OVERACTIVE_ACCOUNTS_JOB_SQL),
     "repair_user_ids_job": (jobs.repair_user_ids_job, job_sql.REPAIR_USER_IDS_JOB_SQL),
     "skew_join_job": (jobs.skew_join_job, report_sql.SKEW_JOIN_SQL),
     "skew_join_optimized_job": (jobs.skew_join_optimized_job, report_sql.SKEW_JOIN_SQL),
