@@ -57,32 +57,39 @@ def find_leaks(
         "length", F.size("words")
     )
     item_shingles = materialized(_shingles(items.distinct(), "words"), "item-shingles")
-    known = item_shingles.select("shingle", "length", F.col("place").alias("item_place")).distinct()
-
-    key = F.xxhash64(doc_id, text).alias("key")
-    shared = _shingles(docs.select(key, _words(F.col(text)).alias("words")), "words").join(known, "shingle")
-    begins = materialized(
-        shared.select("key", "length", F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("begin"))
-        .distinct(),
-        "windows",
-    )
-    texts = docs.select(F.col(doc_id).alias("doc"), key, F.col(text).alias("text"))
-    window = F.slice("words", F.col("begin") + 1, F.col("length"))
-    per_text = begins.groupBy("key").agg(F.collect_list(F.struct("length", "begin")).alias("begins"))
-    # Leaks grow with the documents, so they are merged in, never broadcast.
+
+    # One row for each place in a document where a shingle of an item stands.  The
+    # texts themselves are not needed again: other shingles have nothing in common.
+    doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("doc")
+    words = docs.select(doc, _words(F.col(text)).alias("words")).withColumn("n_words", F.size("words"))
+    known = item_shingles.select("shingle").distinct()
+    shared = materialized(_shingles(words, "words").join(known, "shingle", "left_semi").distinct(), "shared")
+
+    begin = F.greatest(F.col("place") - F.col("item_place"), F.lit(0))
+    item_places = item_shingles.select("shingle", "length", F.col("place").alias("item_place")).distinct()
     windows = (
-        texts.join(per_text.hint("merge"), "key")
-        .select("doc", "key", _words(F.col("text")).alias("words"), "begins")
-        .select("doc", "key", "words", F.inline("begins"))
-        .select("doc", "key", "length", "begin", window.alias("words"))
+        shared.join(item_places, "shingle")
+        .select("doc", "length", begin.alias("begin"), F.least("length", F.col("n_words") - begin).alias("n_words"))
         .distinct()
     )
-    owner = ("doc", "key", "length", "begin", "total")
-    sized = windows.withColumn("total", F.size("words") - SHINGLE_WORDS + 1)
-    in_windows = _weighted(_shingles(sized, "words"), *owner)
+    # Windows meet the shared shingles of the one or two stretches, as long as
+    # themselves, that they reach into; so a long document is spread over tasks.
+    last = F.col("begin") + F.col("n_words") - SHINGLE_WORDS
+    stretches = F.sequence(F.floor(F.col("begin") / F.col("length")), F.floor(last / F.col("length")))
+    lengths = item_shingles.select("shingle", "length").distinct()
+    standing = shared.join(lengths, "shingle").select(
+        "doc", "length", F.floor(F.col("place") / F.col("length")).alias("stretch"), "place", "shingle"
+    )
+    owner = ("doc", "length", "begin", "n_words")
+    in_windows = _weighted(
+        windows.withColumn("stretch", F.explode(stretches))
+        .join(standing, ["doc", "length", "stretch"])
+        .where(F.col("place").between(F.col("begin"), last)),
+        *owner,
+    )
     in_items = _weighted(item_shingles, "item", "length").withColumnRenamed("weight", "item_weight")
     common = F.sum(F.least("weight", "item_weight"))
-    both = F.col("total") + F.col("length") - SHINGLE_WORDS + 1
+    both = F.col("n_words") + F.col("length") - 2 * (SHINGLE_WORDS - 1)
     similar = (
         in_windows.join(in_items, ["length", "shingle"])
         .groupBy(*owner, "item")
@@ -91,7 +98,7 @@ def find_leaks(
         .where(F.col("similarity") >= min_similarity)
     )
     return (
-        similar.groupBy("doc", "item")
+        similar.groupBy(F.col("doc.id").alias("doc"), "item")
         .agg(F.max(F.struct("similarity", -F.col("begin"))).alias("best"))
         .select(
             F.col("doc").alias(doc_id),
