@@ -3,7 +3,8 @@
 Texts are sequences of lines (sentences, where a line has several).  Runs are
 compared as a whole, by a hash of all their lines.  It is enough to compare the
 shortest runs with enough words, onwards and back from each line: a longer run
-consists of such runs, and where it is repeated, so are they.
+consists of such runs, and where it is repeated, so are they.  Runs are matched
+by one 64-bit hash and confirmed by a second, independent one.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ def _row_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(doc_id, text)
 
 
+def _hashes(value: str) -> list[Column]:
+    """Two hashes that don't collide together: what goes in first seeds the rest."""
+    return [F.xxhash64(F.lit(seed), value).alias(name) for seed, name in enumerate(("name", "proof"))]
+
+
 def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     """The shortest runs of ``min_words`` or more that begin, or end, with each line."""
     document = Window.partitionBy("doc", "key")
@@ -42,6 +48,7 @@ def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     def run(frame: WindowSpec, counted_words: Column) -> Column:
         return F.struct(
             F.xxhash64(F.collect_list("name").over(frame)).alias("name"),
+            F.xxhash64(F.collect_list("proof").over(frame)).alias("proof"),
             F.min("pos").over(frame).alias("pos"),
             (F.max("pos").over(frame) + 1).alias("end"),
             F.count("*").over(frame).alias("lines"),
@@ -72,13 +79,17 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_
     # Words are counted without the space around a line, so that all copies have as many.
     words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lines = materialized(
-        lines.select("doc", "key", "pos", F.xxhash64("line", F.lit(1)).alias("name"), words.alias("words")), "lines"
+        lines.select("doc", "key", "pos", *_hashes("line"), words.alias("words")), "lines"
     )
     often = lines.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
     runs = materialized(_shortest_runs(lines.join(often, "name"), min_words), "runs")
     place = F.struct("doc", "key", "pos")
-    firsts = runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    return runs.join(firsts, "name").where(place > F.col("first")).select("key", "pos", "end")
+    firsts = runs.groupBy("name", "proof").agg(F.min(place).alias("first"), F.count("*").alias("times"))
+    return (
+        runs.join(firsts.where("times > 1"), ["name", "proof"])
+        .where(place > F.col("first"))
+        .select("key", "pos", "end")
+    )
 
 
 def remove_repeated_lines(
