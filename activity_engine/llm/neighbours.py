@@ -41,8 +41,8 @@ class CollisionSearch:
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
     """Vectors of equal length whose order of distance to a query is that of the inner product."""
-    norms = np.linalg.norm(vectors, axis=1)
-    scaled = vectors / norms.max()
+    scaled = vectors / np.abs(vectors).max()  # squares of tiny or huge numbers would be lost
+    scaled /= np.linalg.norm(scaled, axis=1).max()
     rest = np.sqrt(np.maximum(0, 1 - np.square(scaled).sum(axis=1)))
     return np.column_stack([scaled, rest])
 
@@ -58,8 +58,9 @@ def nearest_in_block(queries: np.ndarray, vectors: np.ndarray, k: int, how: Coll
     projected = lifted @ frame
     order = np.argsort(projected, axis=0, kind="stable").T.copy()
     arrays = np.sort(projected, axis=0).T.copy()
-    norms = np.linalg.norm(queries, axis=1, keepdims=True)
-    centres = np.column_stack([queries / norms, np.zeros(len(queries))]) @ frame
+    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+    scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
+    centres = np.column_stack([scaled, np.zeros(len(queries))]) @ frame
     needed = max(1, int(how.collisions * len(arrays)))
     enough = min(len(vectors), max(how.least_verified, 4 * k, int(how.verified * len(vectors))))
 

@@ -198,6 +198,12 @@ def records_in_range(source: pa.NativeFile, start: int, end: int) -> Iterator[di
             place, data = source.tell() - len(rest), rest
 
 
+def store_uri(path: str) -> str:
+    """The path as Arrow names it: Hadoop's ``s3a`` and ``s3n`` are plain ``s3`` there."""
+    scheme, colon, rest = path.partition(":")
+    return f"s3:{rest}" if colon and scheme in ("s3a", "s3n") else path
+
+
 def read_warc(spark: SparkSession, path: str, range_bytes: int = 32 << 20) -> DataFrame:
     """Read all records of the gzip WARC archives in the folder ``path``.
 
@@ -217,7 +223,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 32 << 20) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, name = fs.FileSystem.from_uri(row["path"])
+                store, name = fs.FileSystem.from_uri(store_uri(row["path"]))
                 with store.open_input_file(name) as source:
                     held, size = [], 0
                     for record in records_in_range(source, row["start"], row["end"]):

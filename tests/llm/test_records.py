@@ -77,6 +77,18 @@ def test_neighbours_reach_the_stated_recall(spark):
     assert hits >= 0.9 * 300 and {r.query_id for r in got} == set(range(0, 1500, 50))
 
 
+def test_neighbours_of_tiny_and_huge_vectors(spark):
+    rows = [(i, [10.0 ** (-170 if i < 3 else 150), float(i) * 1e-180]) for i in range(6)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, df.where("vec_id in (0, 5)"), 5).collect()
+    assert sorted((r.query_id, r.vec_id) for r in got) == [(q, i) for q in (0, 5) for i in range(6) if i != q]
+
+
+def test_archives_in_object_stores_have_plain_names():
+    assert warc.store_uri("s3a://crawl/a.warc.gz") == "s3://crawl/a.warc.gz"
+    assert warc.store_uri("file:/crawl/s3a:b.warc.gz") == "file:/crawl/s3a:b.warc.gz"
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())

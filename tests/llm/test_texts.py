@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -116,6 +117,27 @@ def test_a_sequence_of_its_own_made_of_common_lines_stays(spark):
     assert [r.text for r in rows] == texts
 
 
+def test_removed_lines_equal_a_comparison_of_all_runs(spark):
+    pick = random.Random(5)
+    pool = [f"{words(s, 7 + s)}. " for s in range(8)]
+    texts = [pick.choices(pool, k=pick.randrange(2, 9)) for _ in range(40)]
+    runs = [
+        (doc, at, end)
+        for doc, lines in enumerate(texts)
+        for at in range(len(lines))
+        for end in range(at + 1, len(lines) + 1)
+        if len("".join(lines[at:end]).split()) >= repeated_lines.MIN_WORDS
+    ]
+    seen, removed = set(), set()
+    for doc, at, end in runs:  # in the order of documents and places
+        if tuple(texts[doc][at:end]) in seen:
+            removed |= {(doc, i) for i in range(at, end)}
+        seen.add(tuple(texts[doc][at:end]))
+    rest = ["".join(t for i, t in enumerate(lines) if (doc, i) not in removed) for doc, lines in enumerate(texts)]
+    got = repeated_lines.remove_repeated_lines(docs(spark, ["".join(lines) for lines in texts])).orderBy("doc_id")
+    assert [r.text for r in got.collect()] == rest and removed
+
+
 def test_leaks_are_found_wherever_they_stand(spark):
     items = [words(f"item{i}", 30) for i in range(5)] + ["too short", None]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
@@ -138,6 +160,35 @@ def test_every_leak_with_a_changed_word_is_found(spark):
     assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(i, i, 0.75) for i in range(300)}
 
 
+def test_leaks_equal_a_comparison_of_all_windows(spark):
+    pick = random.Random(8)
+    items = ["".join(pick.choices("ab", k=pick.randrange(4, 15))) for _ in range(12)]
+    texts = ["".join(pick.choices("ab", k=pick.randrange(0, 60))) for _ in range(25)]
+
+    def shingles_of(letters):
+        return [letters[i : i + 5] for i in range(len(letters) - 4)]
+
+    expected = {}
+    for doc, text in enumerate(texts):
+        for number, item in enumerate(items):
+            places = {
+                max(p - q, 0)
+                for other in items if len(other) == len(item)
+                for p, s in enumerate(shingles_of(text)) for q, t in enumerate(shingles_of(other)) if s == t
+            }
+            for begin in places:
+                mine, own = Counter(shingles_of(text[begin : begin + len(item)])), Counter(shingles_of(item))
+                similarity = (mine & own).total() / (mine | own).total()
+                if similarity >= 0.75:
+                    best = expected.get((doc, number), (0, 0))
+                    expected[doc, number] = max(best, (similarity, -begin))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    repeated = docs(spark, [" ".join(t) for t in texts])
+    found = decontamination.find_leaks(repeated.union(repeated), benchmark).collect()
+    assert {(r.doc_id, r.item_id): (r.similarity, -r.first_word) for r in found} == expected
+    assert len(found) == len(expected) > 10
+
+
 def test_toxic_terms_are_learned_and_found_misspelled(spark):
     # Made-up insults among made-up words.
     rows = [(i, words(i, 20) + (" you grubnik wretch" if i % 3 == 0 else " dear friend"), int(i % 3 == 0)) for i in range(150)]
@@ -158,6 +209,29 @@ def test_misspelled_first_letters_are_found_in_whole_words():
     assert [matcher[w] for w in ("grubnik", "grybnik", "krubnik")] == [1, 2, 0]
 
 
+def test_whole_words_match_within_one_edit():
+    pick = random.Random(2)
+    terms, tried = (["".join(pick.choices("abc", k=pick.randrange(5, 8))) for _ in range(n)] for n in (6, 600))
+
+    def one_edit(word):
+        cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+        return {a + b[1:] for a, b in cuts} | {a + c + b[n:] for a, b in cuts for c in "abc" for n in (0, 1)}
+
+    near = set().union(*map(one_edit, terms))
+    matcher = toxicity.TermMatcher(tuple(f"{t}$" for t in terms))
+    assert [matcher[w] for w in tried + terms] == [1 if w in terms else 2 * (w in near) for w in tried + terms]
+
+
+def test_every_telling_term_is_learned_and_one_toxic_label_is_enough(spark):
+    # Made-up insults: 400 of them, each in several toxic texts.
+    rude = [f"{chr(97 + i // 26)}{chr(97 + i % 26)}zzu" for i in range(400)]
+    rows = [(i, " ".join(rude[i % 10 :: 10]) + f" {i}", 1) for i in range(200)]
+    rows += [(1000 + i, words(i, 10), 0) for i in range(200)] + [(2000 + i, text, 0) for i, text, _ in rows[:200]]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled.drop("toxic"), labelled.select("doc_id", "toxic"))
+    assert all(any(f"{word}$".startswith(t) for t in model.terms) for word in rude)
+
+
 def test_stages_drop_single_rows_whatever_their_ids(spark, tmp_path):
     a, b, item = words("a", 60), words("b", 60), words("item", 30)
     rows = spark.createDataFrame([(1, a), (1, a), (None, a), (1, b), (None, item), (2, item + " end")], "doc_id long, text string")
