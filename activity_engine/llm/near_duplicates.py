@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from activity_engine.llm.batches import small_batches
 from activity_engine.llm.components import connected_components
+from activity_engine.llm.prefilter import probable_members
 from activity_engine.llm.shingles import random_odd, shingle_sets
 from activity_engine.runtime import materialized
 
@@ -105,6 +106,7 @@ def _full_sets(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame) -> Da
 
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     chosen = wanted.select("class", F.col("smallest").alias("wanted_id"))
+    texts = probable_members(texts, "id", chosen, "wanted_id")
     found = texts.join(chosen, texts["id"].eqNullSafe(chosen["wanted_id"]))
     return found.select("class", "text").mapInArrow(run, "class long, shingles binary")
 
@@ -260,9 +262,8 @@ def near_duplicates(
     # A similar pair shares most roots, so a document alone in all but one has no partner.
     sociable = nodes.groupBy("class").agg(F.count("*").alias("shared")).where("shared > 1").select("class")
     classes = materialized(all_classes.join(sociable, "class"), "classes")
-    sets = materialized(
-        _full_sets(docs, doc_id, text, smallest.join(classes.select("class"), "class")), "shingle-sets"
-    )
+    wanted = materialized(smallest.join(classes.select("class"), "class"), "wanted")
+    sets = materialized(_full_sets(docs, doc_id, text, wanted), "shingle-sets")
 
     members = materialized(_members(nodes, classes, None), "members")
     links = materialized(_confirmed(_with_first(members, classes, how), sets, how.percent), "confirmed")

@@ -1,0 +1,39 @@
+"""Leaves out most rows that a later join would drop, before they are shuffled."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Bits in one bitmap of Spark's bitmap functions.
+BITMAP_BITS = 32768
+#: Most bitmaps that are broadcast, 4 KB each.
+MAX_BITMAPS = 16384
+BITS_PER_MEMBER = 16
+
+
+def probable_members(df: DataFrame, key: str, members: DataFrame, member_key: str) -> DataFrame:
+    """All rows of ``df`` whose ``key`` is in ``members``, and few others.
+
+    Each member sets one bit of a hashed bitmap, which is broadcast: at most
+    64 MB, whatever the number of members.  With 500 million members and more, most
+    bits are set and most rows stay; the join that follows is right in any case.
+    """
+    bitmaps = min(MAX_BITMAPS, 1 + members.count() * BITS_PER_MEMBER // BITMAP_BITS)
+
+    def place(value: str) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(bitmaps * BITMAP_BITS))
+
+    marked = (
+        members.select(place(member_key).alias("place"))
+        .groupBy(F.floor(F.col("place") / BITMAP_BITS).alias("__bitmap"))
+        .agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("__bits"))
+    )
+    bit = place(key) % BITMAP_BITS
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (
+        df.withColumn("__bitmap", F.floor(place(key) / BITMAP_BITS))
+        .join(F.broadcast(marked), "__bitmap")
+        .where(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1)
+        .drop("__bitmap", "__bits")
+    )

@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from activity_engine.llm import chat, components, neighbours, sharding, warc
+from activity_engine.llm import chat, components, neighbours, prefilter, sharding, warc
 from activity_engine.runtime import local_path, new_work_dir
 
 
@@ -93,3 +93,11 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {i: 0 for i in range(31)} | {i: 100 for i in range(100, 140)} | {200: 200, 201: 200}
+
+
+def test_prefilter_keeps_all_members_and_few_others(spark):
+    rows = spark.range(40_000).selectExpr("nullif(id, 7) as id", "id as n")
+    members = rows.where("n % 10 = 7").selectExpr("id as member")
+    kept = [r.n for r in prefilter.probable_members(rows, "id", members, "member").collect()]
+    assert {n for n in kept if n % 10 == 7} == set(range(7, 40_000, 10)) and 4000 <= len(kept) < 9000
+    assert prefilter.probable_members(rows, "id", members.limit(0), "member").count() == 0
