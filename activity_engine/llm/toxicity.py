@@ -134,13 +134,16 @@ def with_features(docs: DataFrame, terms: tuple[str, ...], text: str = "text") -
     return once.withColumns({name: F.col("__found")[name] for name in FEATURES}).drop("__found")
 
 
-def learn_terms(labelled: DataFrame, min_share: float = 0.01, min_log_odds: float = 3.0) -> tuple[str, ...]:
-    """All words and stems (``text``, ``toxic`` 0 or 1) that are far more frequent in toxic documents.
-
-    ``min_share`` of the toxic documents hold a term, 3 at least, and
-    ``min_log_odds`` sets them apart from the others.  A stem has 4 letters at
-    least.  One that nearly always goes on in the same way is taken with that
-    continuation, up to the whole word.
+def learn_terms(
+    labelled: DataFrame, min_share: float = 0.01, min_log_odds: float = 3.0, max_terms: int = 300
+) -> tuple[str, ...]:
+    """Words and stems (``text``, ``toxic`` 0 or 1) that are far more frequent in toxic documents.
+
+    A stem has 4 letters at least.  One that nearly always goes on in the same
+    way is taken with that continuation, up to the whole word.  The ``max_terms``
+    found in most toxic documents are kept, out of 20 times as many candidates: a
+    text that holds only rarer terms is not found.  Without a limit, the words of
+    often copied toxic texts all become terms, and matching takes far longer.
     """
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -160,15 +163,17 @@ def learn_terms(labelled: DataFrame, min_share: float = 0.01, min_log_odds: floa
         .groupBy("term")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
         .where((F.col("bad") >= max(3, min_share * toxic)) & (odds >= min_log_odds))
+        .orderBy(F.desc("bad"), "term")
+        .limit(20 * max_terms)
         .collect()
     )
     counts = {r["term"]: r["bad"] for r in found}
     goes_on = {t[:-1] for t, n in counts.items() if n >= 0.9 * counts.get(t[:-1], n + n)}
-    terms: set[str] = set()
-    for term in sorted(counts, key=len):
-        if term not in goes_on and not any(term[:n] in terms for n in range(4, len(term))):
-            terms.add(term)
-    return tuple(sorted(terms))
+    terms: list[str] = []
+    for term in sorted(counts, key=lambda t: (len(t), t)):
+        if term not in goes_on and not any(term.startswith(t) for t in terms):
+            terms.append(term)
+    return tuple(sorted(terms, key=lambda t: (-counts[t], t))[:max_terms])
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> ToxicityModel:

@@ -222,9 +222,9 @@ def test_whole_words_match_within_one_edit():
     assert [matcher[w] for w in tried + terms] == [1 if w in terms else 2 * (w in near) for w in tried + terms]
 
 
-def test_every_telling_term_is_learned_and_one_toxic_label_is_enough(spark):
-    # Made-up insults: 400 of them, each in several toxic texts.
-    rude = [f"{chr(97 + i // 26)}{chr(97 + i % 26)}zzu" for i in range(400)]
+def test_a_text_with_different_labels_is_toxic(spark):
+    # Made-up insults: 200 of them, each in several toxic texts.
+    rude = [f"{chr(97 + i // 26)}{chr(97 + i % 26)}zzu" for i in range(200)]
     rows = [(i, " ".join(rude[i % 10 :: 10]) + f" {i}", 1) for i in range(200)]
     rows += [(1000 + i, words(i, 10), 0) for i in range(200)] + [(2000 + i, text, 0) for i, text, _ in rows[:200]]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
