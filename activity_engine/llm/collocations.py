@@ -1,23 +1,18 @@
 """Word groups that occur together far more often than their parts suggest.
 
-Phrases are counted by dynamic itemset counting.  The texts are dealt over
-shards that are scanned again and again in a circle, and phrases of all lengths
-are counted side by side: a phrase joins in as soon as both phrases that are
-one word shorter are frequent, and stops after one full circle, when each shard
-has been counted once.
-
-A phrase that is frequent over all shards has its share of occurrences in at
-least one, so it passes for frequent as soon as one scan finds that share.  A
-table of fixed size tells the tasks since which scan that is so.  Phrases that
-share an entry are added up and pass together, so a phrase may be counted for
-nothing, but never in part.  However many phrases there are, the table doesn't
-grow; it just spares less work.  In the end only phrases that passed are summed
-up over all scans, and those that are frequent indeed are returned.
+Most phrases are rare, and a phrase is frequent only if all shorter ones within
+it are.  So the texts are read three times.  First, words and pairs of words are
+counted by a short hash each, and then longer phrases whose pairs are all
+frequent.  Phrases that share a hash are added up, so a rare one may pass for
+frequent, but none is lost.  What passed is marked in a table of fixed size, and
+only phrases that the table knows are counted in full, by their words.
+
+Nothing but hashes with their counts and, in the end, the frequent phrases is
+shuffled or stored, whatever the number of rare ones.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -29,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from activity_engine.runtime import materialized, new_work_dir
+from activity_engine.runtime import materialized
 
 #: Marks the end of a piece, over which no phrase goes.
 _END = b"."
@@ -37,9 +32,11 @@ _END = b"."
 _BYTES = bytes(
     0x2E if b in b".,;:!?\n\x0b\x0c\r" else 0x20 if b == 0x09 else b for b in range(256)
 ).lower()
-#: Stands for "not frequent yet".
-_NEVER = 255
-COUNTS = "lang string, phrase string, words int, times long, entry int"
+COUNTS = "lang string, phrase string, words int, times long"
+#: Phrases are counted by hashes of so many bits.
+HASH_BITS = 32
+#: Rows that a task hands on at a time.
+BATCH_ROWS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -47,29 +44,16 @@ class PhraseCounting:
     """longest: words in the longest phrases.
 
     least: occurrences that make a phrase frequent.
-    shards: parts of the texts that are scanned in a circle.
-    table_bits: the table has two to this power entries of one byte.
+    table_bits: the table of what is frequent has two to this power bits, 6 to 32.
     piece_bytes: text that a task counts at a time.
+    held: hashes that a task adds up at a time.
     """
 
     longest: int = 4
     least: int = 30
-    shards: int = 3
-    table_bits: int = 24
+    table_bits: int = 27
     piece_bytes: int = 8 << 20
-
-
-def _shards(docs: DataFrame, lang: str, text: str, count: int) -> list[DataFrame]:
-    """The texts with their languages, dealt in turn over ``count`` stored tables."""
-    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "phrase-shards")
-    (
-        docs.where(F.col(text).isNotNull())
-        .select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-        .withColumn("shard", F.monotonically_increasing_id() % count)
-        .write.partitionBy("shard").parquet(path)
-    )
-    stored = spark.read.schema("lang string, text string, shard int").parquet(path)
-    return [stored.where(F.col("shard") == i).select("lang", "text") for i in range(count)]
+    held: int = 1 << 23
 
 
 def _same_language(batch: pa.RecordBatch, limit: int) -> Iterator[tuple[str, bytes]]:
@@ -99,38 +83,105 @@ def _words(data: bytes) -> tuple[pa.Array, np.ndarray]:
     return found.dictionary, numbers
 
 
-class Scan:
-    """Counts the phrases that take part in one scan."""
+def word_hashes(lang: str, words: pa.Array) -> np.ndarray:
+    """A hash of each word, another one in each language."""
+    seed = xxhash.xxh32_intdigest(lang.encode())
+    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), "u8", len(words))
+
+
+def longer(phrases: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of the phrases with one more word each."""
+    return (phrases ^ (phrases >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word
+
+
+def short_hashes(phrases: np.ndarray) -> np.ndarray:
+    """The hashes of phrases, shortened to ``HASH_BITS``."""
+    mixed = (phrases ^ (phrases >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(64 - HASH_BITS)).astype("u4")
+
+
+def _is_marked(table: np.ndarray, hashes: np.ndarray, how: PhraseCounting) -> np.ndarray:
+    """Whether the table has the bits of these short hashes."""
+    at = hashes.astype("u8") >> np.uint64(HASH_BITS - how.table_bits)
+    return (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _phrases(
+    hashes: np.ndarray, inside: np.ndarray, table: np.ndarray, known: int, longest: int, how: PhraseCounting
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, where phrases begin that may be frequent, and their short hashes.
+
+    ``hashes`` has one for each word.  Phrases of up to ``known`` words must be in
+    the table, longer ones only have parts that are.
+    """
+    phrases = hashes
+    for length in range(1, longest + 1):
+        if length > 1:
+            phrases = longer(phrases[:-1], hashes[length - 1 :])
+            inside = inside[:-1] & inside[1:]
+        at = np.flatnonzero(inside)
+        short = short_hashes(phrases[at])
+        if length <= known:
+            marked = _is_marked(table, short, how)
+            at, short = at[marked], short[marked]
+            inside = np.zeros(len(inside), bool)
+            inside[at] = True
+        yield length, at, short
+
+
+def _mark_frequent(texts: DataFrame, table: np.ndarray, known: int, longest: int, how: PhraseCounting) -> np.ndarray:
+    """The table with the frequent phrases of more than ``known``, up to ``longest`` words added."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def added_up(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        together = np.concatenate(held)
+        held.clear()
+        hashes, times = np.unique(together, return_counts=True)
+        for i in range(0, len(hashes), BATCH_ROWS):
+            part = slice(i, i + BATCH_ROWS)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[part].astype("i8")), pa.array(times[part])], names=["hash", "times"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for lang, data in _same_language(batch, how.piece_bytes):
+                words, numbers = _words(data)
+                found = _phrases(word_hashes(lang, words)[numbers], numbers >= 0, shared.value, known, longest, how)
+                held += [short for length, _, short in found if length > known]
+                if sum(map(len, held)) >= how.held:
+                    yield from added_up(held)
+        if held:
+            yield from added_up(held)
+
+    counted = texts.mapInArrow(run, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
+    places = counted.where(F.col("times") >= how.least).select(
+        F.shiftright("hash", HASH_BITS - how.table_bits).alias("place")
+    )
+    # A row has 64 bits of the table, so the driver gets no more than the table.
+    rows = places.groupBy(F.shiftright("place", 6).alias("row")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")
+    )
+    found = rows.toArrow()
+    shared.destroy()
+    marked = table.copy()
+    marked[found["row"].to_numpy()] |= found["bits"].to_numpy().view("u8")
+    return marked
 
-    def __init__(self, table: np.ndarray, scan: int, how: PhraseCounting):
-        self.table, self.scan, self.how = table, scan, how
 
-    def takes_part(self, since: np.ndarray) -> np.ndarray:
-        """Whether phrases that joined in at scan ``since`` are still in their full circle."""
-        return (since <= self.scan) & (self.scan < since.astype("i4") + self.how.shards)
+def _count_marked(texts: DataFrame, table: np.ndarray, how: PhraseCounting) -> DataFrame:
+    """Exact counts of all phrases in the table, and per language one of all words, with a null phrase."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
-    def count(self, lang: str, data: bytes) -> Iterator[tuple[pa.Array, int, pa.Array, np.ndarray]]:
-        """Phrases, their length in words, how often each occurs, and their table entries."""
+    def count(lang: str, data: bytes) -> Iterator[tuple[pa.Array, int, pa.Array]]:
+        """Phrases, their length in words, and how often each occurs."""
         words, numbers = _words(data)
         inside = numbers >= 0
-        of_words = word_hashes(lang, words)
-        if self.scan < self.how.shards:
-            found = pc.value_counts(pa.array(numbers[inside]))
-            yield words.take(found.field(0)), 1, found.field(1), slots(of_words[found.field(0).to_numpy()], self.how)
-        if not self.scan:
-            return
-        phrases = hashes = of_words[numbers]
-        for length in range(2, self.how.longest + 1):
-            since = np.where(inside[: len(phrases)], self.table[slots(phrases, self.how)], _NEVER)
-            joined = np.maximum(since[:-1], since[1:])
-            phrases = longer(phrases[:-1], hashes[length - 1 :])
-            at = np.flatnonzero(self.takes_part(joined) & (joined != _NEVER))
-            inside = inside[:-1] & (numbers[length - 1 :] >= 0)
-            at = at[inside[at]]
+        yield pa.nulls(1, pa.binary()), 0, pa.array([np.count_nonzero(inside)])
+        for length, at, _ in _phrases(word_hashes(lang, words)[numbers], inside, shared.value, how.longest, how.longest, how):
             if not len(at):
-                continue
+                return
             # Numbers the phrases exactly, one more word at a time.
-            names = numbers[at].astype("i8")
+            names = pa.array(numbers[at]).dictionary_encode().indices.to_numpy().astype("i8")
             for i in range(1, length):
                 pairs = pa.array((names << 32) | numbers[at + i]).dictionary_encode()
                 names = pairs.indices.to_numpy().astype("i8")
@@ -138,60 +189,26 @@ class Scan:
             first = np.empty(len(times), "i8")
             first[names[::-1]] = at[::-1]
             parts = [words.take(pa.array(numbers[first + i])) for i in range(length)]
-            yield pc.binary_join_element_wise(*parts, b" "), length, pa.array(times), slots(phrases[first], self.how)
-
-
-def word_hashes(lang: str, words: pa.Array) -> np.ndarray:
-    """A hash of each word, another one in each language."""
-    seed = xxhash.xxh32_intdigest(lang.encode())
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), "u8", len(words))
-
-
-def longer(phrases: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The hashes of the phrases with one more word each."""
-    return (phrases ^ (phrases >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word
-
-
-def slots(phrases: np.ndarray, how: PhraseCounting) -> np.ndarray:
-    """The table entries of phrases, given by their hashes."""
-    return ((phrases ^ (phrases >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - how.table_bits)
-
-
-def _scan(shard: DataFrame, table: np.ndarray, scan: int, how: PhraseCounting) -> DataFrame:
-    """What the tasks of one scan count, by language and phrase; a phrase has a row from each."""
-    # Few entries are set at first, so the table packs well.
-    shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
+            yield pc.binary_join_element_wise(*parts, b" "), length, pa.array(times)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counting = Scan(np.frombuffer(zlib.decompress(shared.value), "u1"), scan, how)
         for batch in batches:
             for lang, data in _same_language(batch, how.piece_bytes):
-                for phrases, length, times, entries in counting.count(lang, data):
+                for phrases, length, times in count(lang, data):
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.repeat(pa.scalar(lang), len(phrases)), phrases.cast(pa.string()),
                             pa.repeat(pa.scalar(length, pa.int32()), len(phrases)), times.cast(pa.int64()),
-                            pa.array(entries.astype("i4")),
                         ],
-                        names=["lang", "phrase", "words", "times", "entry"],
+                        names=["lang", "phrase", "words", "times"],
                     )
 
-    counted = materialized(shard.mapInArrow(run, COUNTS), "phrase-counts")
+    counts = texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
+    counted = materialized(counts.where((F.col("times") >= how.least) | F.col("phrase").isNull()), "frequent-phrases")
     shared.destroy()
     return counted
 
 
-def _of_entries(counted: DataFrame, passed: DataFrame) -> DataFrame:
-    """The counts whose table entry passed, found without a shuffle of the others.
-
-    Every entry is one bit, so tasks get at most the table's size in bits, 64 to a row.
-    """
-    bit = F.expr("shiftleft(1L, entry & 63)")
-    bits = materialized(passed.groupBy(F.expr("entry >> 6").alias("row")).agg(F.bit_or(bit).alias("bits")), "passed-entries")
-    found = counted.join(F.broadcast(bits), F.expr("entry >> 6") == F.col("row"))
-    return found.where("bit_get(bits, entry & 63) = 1").drop("row", "bits")
-
-
 def frequent_phrases(
     docs: DataFrame, lang: str = "lang", text: str = "text", how: PhraseCounting = PhraseCounting()
 ) -> tuple[DataFrame, DataFrame]:
@@ -201,30 +218,17 @@ def frequent_phrases(
     the second ``lang`` and ``n``.  A null language is ``und``.  A null or
     empty text has no words; repeated rows count each.
     """
-    shards = _shards(docs, lang, text, how.shards)
-    table = np.full(1 << how.table_bits, _NEVER, "u1")
-    share = -(-how.least // how.shards)
-    counts: list[DataFrame] = []
-    passed: list[DataFrame] = []
-    last_news = scan = 0
-    while scan < last_news + how.shards:
-        counts.append(_scan(shards[scan % how.shards], table, scan, how))
-        found = counts[-1].groupBy("entry").agg(F.sum("times").alias("times"), F.min("words").alias("words"))
-        passed.append(materialized(found.where(F.col("times") >= share).select("entry", "words"), "passed-entries"))
-        scan += 1
-        # At most as many as the table has entries.
-        entries = passed[-1].where(F.col("words") < how.longest).select("entry").toArrow().column(0).to_numpy()
-        fresh = entries[table[entries] == _NEVER]
-        if len(fresh):
-            table[fresh], last_news = scan, scan
-    counted = reduce(DataFrame.unionByName, counts)
-    n = counted.where("words = 1").groupBy("lang").agg(F.sum("times").alias("n"))
-    totals = (
-        _of_entries(counted, reduce(DataFrame.unionByName, passed))
-        .groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
-        .where(F.col("times") >= how.least)
-    )
-    return totals, n
+    texts = docs.where(F.col(text).isNotNull()).select(
+        F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text")
+    )
+    table = np.zeros(1 << (how.table_bits - 6), "u8")
+    pairs = min(2, how.longest)
+    table = _mark_frequent(texts, table, 0, pairs, how)
+    if how.longest > pairs:
+        table = _mark_frequent(texts, table, pairs, how.longest, how)
+    counted = _count_marked(texts, table, how)
+    n = counted.where(F.col("phrase").isNull()).select("lang", F.col("times").alias("n"))
+    return counted.where(F.col("phrase").isNotNull()), n
 
 
 def _parts(phrase: str, first: int) -> tuple[Column, Column]:
@@ -262,7 +266,6 @@ def collocations(
     a null language is ``und``.
     """
     frequent, n = frequent_phrases(docs, lang, text, how)
-    frequent = materialized(frequent, "frequent-phrases")
     phrases = frequent.where("words > 1").withColumnRenamed("times", "a")
 
     inside = reduce(

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from activity_engine import runtime
 from activity_engine.llm import collocations, fingerprints, search
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -114,6 +115,18 @@ def test_collocations_equal_a_full_count(spark, table_bits):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_counting_phrases_stores_neither_texts_nor_rare_phrases(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "new_work_dir", lambda _, purpose: f"{tmp_path}/{purpose}-{len(list(tmp_path.iterdir()))}")
+    chosen = random.Random(4)
+    texts = [" ".join(f"made{chosen.randrange(10**6)}" for _ in range(500)) + " up for this test" for _ in range(60)]
+    phrases, n = collocations.frequent_phrases(docs(spark, texts, ["en"]))
+    assert {(r.phrase, r.times) for r in phrases.collect() if r.words > 2} == {
+        ("up for this", 60), ("for this test", 60), ("up for this test", 60)
+    }
+    assert n.collect() == [("en", 60 * 504)]
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < sum(map(len, texts)) / 10
+
+
 def test_no_documents_have_no_collocations(spark):
     assert collocations.collocations(docs(spark, [])).count() == 0
 
