@@ -2,7 +2,8 @@
 
 Features are aggregates over each user's events and sessions, so they are
 computed with the same partial aggregation as the reports; training runs on
-Spark ML's distributed estimators.
+Spark ML's distributed estimators.  These pass over their input many times, so
+the features are stored first, one row per user.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from activity_engine.functions.time import cutoff_timestamp, utc_date
 from activity_engine.operators.profiles import latest_user_profile
 from activity_engine.operators.sessions import session_table
+from activity_engine.runtime import materialized
 
 ACTIVITY_FEATURES = [
     "events",
@@ -112,6 +114,7 @@ def churn_risk(
         .withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed), F.col(user)), F.lit(100)) < holdout_percent)
         .na.fill("unknown", subset=["device_type", "subscription_type"])
     )
+    data = materialized(data, "user-features")
     cats = ["device_type", "subscription_type"]
     pipeline = Pipeline(
         stages=[
