@@ -60,7 +60,7 @@ def engagement_segments(
     Segments are numbered by increasing mean event count, so segment 0 is the
     least engaged group whatever order k-means finds them in.
     """
-    feats = user_features(events, as_of, user=user)
+    feats = materialized(user_features(events, as_of, user=user), "user-features")
     logged = feats.select(user, *ACTIVITY_FEATURES, *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"l_{c}") for c in ACTIVITY_FEATURES])
     pipeline = Pipeline(
         stages=[

@@ -24,7 +24,7 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("model", ["churn"])
+@pytest.mark.parametrize("model", ["segments", "churn"])
 def test_models_learn_from_stored_features(spark, events, monkeypatch, model):
     class Learning(Exception):
         pass
