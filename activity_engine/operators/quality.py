@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,14 +94,20 @@ def clock_outliers(df: DataFrame, stale_seconds: int = STALE_SECONDS) -> DataFra
 
 
 def column_null_profile(df: DataFrame) -> DataFrame:
-    """Per column: null count and distinct non-null values, in one pass."""
-    aggs = []
-    for c in df.columns:
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', `n_{c}`, `d_{c}`" for c in df.columns)
-    return wide.selectExpr(f"stack({len(df.columns)}, {stack}) AS (column_name, nulls, distinct_values)")
+    """Per column: null count and distinct non-null values.
+
+    Each column is read and grouped by itself.  Counting all of them side by side
+    would make a row as wide as the table for every value of every column.
+    """
+
+    def profile(column: str) -> DataFrame:
+        values = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        nulls = F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0))
+        return values.agg(F.coalesce(nulls, F.lit(0)).alias("nulls"), F.count("value").alias("distinct_values")).select(
+            F.lit(column).alias("column_name"), "nulls", "distinct_values"
+        )
+
+    return reduce(DataFrame.unionByName, map(profile, df.columns))
 
 
 def metadata_duplicate_keys(profiles: DataFrame, user: str = "user_id") -> DataFrame:

@@ -24,6 +24,12 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_columns_are_profiled_one_by_one(events):
+    found = quality.column_null_profile(events)
+    assert "Expand" not in plan(found)
+    assert ("page_id", 18, 7) in [tuple(r) for r in found.collect()]
+
+
 @pytest.mark.parametrize("model", ["segments", "churn"])
 def test_models_learn_from_stored_features(spark, events, monkeypatch, model):
     class Learning(Exception):
