@@ -30,6 +30,14 @@ def test_columns_are_profiled_one_by_one(events):
     assert ("page_id", 18, 7) in [tuple(r) for r in found.collect()]
 
 
+def test_csv_exports_are_cut_into_files(spark, events, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_ROWS_PER_FILE", 10)
+    files.write_csv(events.coalesce(1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 9
+    back = files.read_exported_csv(spark, str(tmp_path / "out"), INTERACTION_SCHEMA)
+    assert sorted(back.collect(), key=str) == sorted(events.collect(), key=str)
+
+
 @pytest.mark.parametrize("model", ["segments", "churn"])
 def test_models_learn_from_stored_features(spark, events, monkeypatch, model):
     class Learning(Exception):
