@@ -8,7 +8,7 @@ row per session and hour.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_engine.functions.time import utc_date
@@ -18,12 +18,6 @@ from activity_engine.runtime import materialized
 FUNNEL_STEPS = ("view", "edit", "share")
 
 
-def _hour(ts: str, dur: str) -> Column:
-    """The hour of a row; rows without a time have no order and are spread by duration."""
-    spread = F.pmod(F.xxhash64(dur), F.lit(se.UNTIMED_SPREAD))
-    return F.coalesce(F.floor(F.unix_seconds(ts) / F.lit(3600)), spread)
-
-
 def session_action_funnel(
     events: DataFrame,
     steps: tuple[str, str, str] = FUNNEL_STEPS,
@@ -46,11 +40,9 @@ def session_action_funnel(
     """
     done = F.lower(action)
     first, second, third = (F.when(done == step, F.col(ts)) for step in steps)
-    keys = [user, "session_id", "_hour"]
-    rows = se.sessionize(events.select(user, ts, dur, action), user=user, ts=ts, dur=dur)
-    rows = rows.withColumn("_hour", _hour(ts, dur)).withColumn(
-        "_since", F.min(first).over(Window.partitionBy(*keys).orderBy(ts))
-    )
+    keys = [*se.HOUR_KEYS, user, "session_id"]
+    rows = se.sessionize_by_hour(events.select(user, ts, dur, action), user=user, ts=ts, dur=dur)
+    rows = rows.withColumn("_since", F.min(first).over(Window.partitionBy(*keys).orderBy(ts)))
     hours = rows.groupBy(*keys).agg(
         F.min(ts).alias("_start"),
         F.count(F.when(done == steps[0], 1)).alias("_firsts"),
@@ -99,13 +91,13 @@ def page_transitions(
     Returns ``from_page``, ``to_page``, ``moves``, ``users`` and ``share``, the
     part of all moves from that page.
     """
-    rows = se.sessionize(events.where(F.col(user).isNotNull() & F.col(ts).isNotNull()), user=user, ts=ts, dur=dur)
-    rows = rows.where(F.col(page).isNotNull()).withColumn("_hour", _hour(ts, dur))
-    in_hour = Window.partitionBy(user, "session_id", "_hour").orderBy(*se.event_order(rows, ts, dur))
+    known = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
+    rows = se.sessionize_by_hour(known, user=user, ts=ts, dur=dur).where(F.col(page).isNotNull())
+    in_hour = Window.partitionBy(*se.HOUR_KEYS, "session_id").orderBy(*se.event_order(rows, ts, dur))
     steps = rows.select(
         F.col(user).alias("user"),
         "session_id",
-        F.col("_hour").alias("hour"),
+        F.floor(F.unix_seconds(ts) / F.lit(3600)).alias("hour"),
         F.col(page).alias("from_page"),
         F.lead(page).over(in_hour).alias("to_page"),
         (F.row_number().over(in_hour) == 1).alias("opens"),

@@ -38,6 +38,13 @@ def test_csv_exports_are_cut_into_files(spark, events, tmp_path, monkeypatch):
     assert sorted(back.collect(), key=str) == sorted(events.collect(), key=str)
 
 
+def test_hours_of_a_session_need_no_further_shuffle(events):
+    rows = sessions.sessionize_by_hour(events)
+    in_hour = Window.partitionBy(*sessions.HOUR_KEYS, "session_id").orderBy("timestamp")
+    numbered = rows.withColumn("step", F.row_number().over(in_hour))
+    assert plan(numbered).count("Exchange") == plan(rows).count("Exchange")
+
+
 @pytest.mark.parametrize("model", ["segments", "churn"])
 def test_models_learn_from_stored_features(spark, events, monkeypatch, model):
     class Learning(Exception):
