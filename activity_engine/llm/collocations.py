@@ -37,6 +37,10 @@ COUNTS = "lang string, phrase string, words int, times long"
 HASH_BITS = 32
 #: Rows that a task hands on at a time.
 BATCH_ROWS = 1 << 16
+#: Text that a task hashes at a time, since the hashes are added up only later.
+HASHED_BYTES = 1 << 20
+#: Words that a task looks up in the table at a time.
+LOOKED_UP_WORDS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -129,39 +133,66 @@ def _phrases(
         yield length, at, short
 
 
+def _marked_places(hashes: np.ndarray, numbers: np.ndarray, table: np.ndarray, how: PhraseCounting) -> list[np.ndarray]:
+    """For each length, where the phrases in the table begin.
+
+    ``hashes`` has one for each distinct word, ``numbers`` the text.
+    """
+    places: list[list[np.ndarray]] = [[] for _ in range(how.longest)]
+    for start in range(0, len(numbers), LOOKED_UP_WORDS):
+        # With the words that phrases from here reach into.
+        part = numbers[start : start + LOOKED_UP_WORDS + how.longest - 1]
+        for length, at, _ in _phrases(hashes[part], part >= 0, table, how.longest, how.longest, how):
+            places[length - 1].append((at[at < LOOKED_UP_WORDS] + start).astype("i4"))
+    return [np.concatenate(found) if found else np.empty(0, "i4") for found in places]
+
+
+def added_up(held: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each distinct hash once, in order, with how often it occurs; empties ``held``.
+
+    Sorts in place and counts a part at a time, which takes little memory
+    besides the hashes.
+    """
+    hashes = np.concatenate(held)
+    held.clear()
+    hashes.sort()
+    at = 0
+    while at < len(hashes):
+        last = hashes[min(at + BATCH_ROWS, len(hashes)) - 1]
+        end = np.searchsorted(hashes, last, "right")
+        yield np.unique(hashes[at:end], return_counts=True)
+        at = end
+
+
 def _mark_frequent(texts: DataFrame, table: np.ndarray, known: int, longest: int, how: PhraseCounting) -> np.ndarray:
     """The table with the frequent phrases of more than ``known``, up to ``longest`` words added."""
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
-    def added_up(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        together = np.concatenate(held)
-        held.clear()
-        hashes, times = np.unique(together, return_counts=True)
-        for i in range(0, len(hashes), BATCH_ROWS):
-            part = slice(i, i + BATCH_ROWS)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[part].astype("i8")), pa.array(times[part])], names=["hash", "times"])
+    def rows(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for hashes, times in added_up(held):
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.astype("i8")), pa.array(times)], names=["hash", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for lang, data in _same_language(batch, how.piece_bytes):
+            for lang, data in _same_language(batch, min(how.piece_bytes, HASHED_BYTES)):
                 words, numbers = _words(data)
                 found = _phrases(word_hashes(lang, words)[numbers], numbers >= 0, shared.value, known, longest, how)
                 held += [short for length, _, short in found if length > known]
                 if sum(map(len, held)) >= how.held:
-                    yield from added_up(held)
+                    yield from rows(held)
         if held:
-            yield from added_up(held)
+            yield from rows(held)
 
     counted = texts.mapInArrow(run, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
     places = counted.where(F.col("times") >= how.least).select(
         F.shiftright("hash", HASH_BITS - how.table_bits).alias("place")
     )
     # A row has 64 bits of the table, so the driver gets no more than the table.
-    rows = places.groupBy(F.shiftright("place", 6).alias("row")).agg(
+    marks = places.groupBy(F.shiftright("place", 6).alias("row")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")
     )
-    found = rows.toArrow()
+    found = marks.toArrow()
     shared.destroy()
     marked = table.copy()
     marked[found["row"].to_numpy()] |= found["bits"].to_numpy().view("u8")
@@ -175,9 +206,8 @@ def _count_marked(texts: DataFrame, table: np.ndarray, how: PhraseCounting) -> D
     def count(lang: str, data: bytes) -> Iterator[tuple[pa.Array, int, pa.Array]]:
         """Phrases, their length in words, and how often each occurs."""
         words, numbers = _words(data)
-        inside = numbers >= 0
-        yield pa.nulls(1, pa.binary()), 0, pa.array([np.count_nonzero(inside)])
-        for length, at, _ in _phrases(word_hashes(lang, words)[numbers], inside, shared.value, how.longest, how.longest, how):
+        yield pa.nulls(1, pa.binary()), 0, pa.array([np.count_nonzero(numbers >= 0)])
+        for length, at in enumerate(_marked_places(word_hashes(lang, words), numbers, shared.value, how), 1):
             if not len(at):
                 return
             # Numbers the phrases exactly, one more word at a time.

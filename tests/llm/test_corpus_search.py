@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -127,6 +128,31 @@ def test_counting_phrases_stores_neither_texts_nor_rare_phrases(spark, tmp_path,
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < sum(map(len, texts)) / 10
 
 
+def test_hashes_are_added_up_in_little_memory():
+    hashes = np.random.default_rng(1).integers(0, 1 << 22, 1 << 21).astype("u4")
+    held = [hashes[: 1 << 20].copy(), hashes[1 << 20 :].copy()]
+    tracemalloc.start()
+    found = Counter()
+    most = 0
+    for distinct, times in collocations.added_up(held):
+        found.update({"hashes": len(distinct), "all": int(times.sum())})
+        most = max(most, tracemalloc.get_traced_memory()[1])
+    tracemalloc.stop()
+    assert found == {"hashes": len(np.unique(hashes)), "all": len(hashes)}
+    assert most < 2 * hashes.nbytes
+
+
+def test_phrases_across_looked_up_parts_are_found(monkeypatch):
+    how = collocations.PhraseCounting(table_bits=20)
+    words, numbers = collocations._words(b"a b c d e " * 40)
+    hashes = collocations.word_hashes("en", words)
+    table = np.full(1 << (how.table_bits - 6), np.iinfo("u8").max, "u8")
+    whole = collocations._marked_places(hashes, numbers, table, how)
+    monkeypatch.setattr(collocations, "LOOKED_UP_WORDS", 7)
+    parts = collocations._marked_places(hashes, numbers, table, how)
+    assert [p.tolist() for p in parts] == [p.tolist() for p in whole] == [list(range(200 - i)) for i in range(4)]
+
+
 def test_no_documents_have_no_collocations(spark):
     assert collocations.collocations(docs(spark, [])).count() == 0
 
