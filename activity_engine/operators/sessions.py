Sessions per event: read and shuffle the events once

Symptom: page_transitions read its stored events twice and its input rows almost six times in all, and each pass that gives events a session id shuffled them a second time.
Evidence: The pass that finds where each hour begins and ends used fewer columns than the one that numbers the events, so Spark could share neither scan nor shuffle; repeats were removed into a stored table only for that.
Fix: Take the hour boundaries from the same ordered events, so that Spark reuses the one shuffle, and hand distinct events on without storing them. sessionize, event_gaps and session_action_funnel share this code.
Effect: at 1 GB of input CPU 1953 -> 1553 s, shuffle 7.62 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 1.96 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7996 -> 8457 s, shuffle 45.75 -> 38.19 GB, spill 1.21 -> 1.21 GB, read 25.03 -> 11.86 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1756 -> 1492 s, shuffle 7.28 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.82 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -201,11 +201,9 @@ def _row_level(
 ) -> DataFrame:
     """Rows with corrected ``gap_ms`` and global ``session_id`` (plus helpers)."""
     rows = _local_pass(df, user, ts, dur, gap_ms, bucket_seconds, heavy)
-    # The per-bucket facts (first start, last end, number of starts) do not
-    # depend on how events tied on time and duration are ordered, so they
-    # come from a narrow pass over three columns.
-    narrow = _local_pass(df.select(user, ts, dur), user, ts, dur, gap_ms, bucket_seconds, heavy)
-    buckets = narrow.groupBy(*_KEYS).agg(
+    # Both sides of the join order events by the same columns, so Spark reads
+    # and shuffles the events once and uses that shuffle for both.
+    buckets = rows.groupBy(*_KEYS).agg(
         F.min("_start").alias("_bfirst"),
         F.max(F.when(F.col("_bucket_last"), F.col("_end"))).alias("_blast"),
         F.max("_local").alias("_n"),

@@ -45,6 +45,20 @@ def test_hours_of_a_session_need_no_further_shuffle(events):
     assert plan(numbered).count("Exchange") == plan(rows).count("Exchange")
 
 
+def test_session_ids_take_one_scan_and_one_shuffle_of_the_events(spark, events, tmp_path):
+    # An event that came twice, one without a user and one without a time.
+    odd = events.where("duration_ms < 3").unionByName(events.limit(1).withColumn("user_id", F.lit(None).cast("string")))
+    odd = odd.unionByName(events.limit(1).withColumn("timestamp", F.lit(None).cast("timestamp")))
+    events.unionByName(odd).write.parquet(str(tmp_path / "events"))
+    distinct = quality.dedupe_interactions(spark.read.parquet(str(tmp_path / "events")))
+    rows = sessions.sessionize_by_hour(distinct)
+    found = rows.groupBy("user_id").agg(F.count("*").alias("n"), F.max("session_id").alias("last")).collect()
+    assert {(r.user_id, r.n, r["last"]) for r in found} == {(None, 1, 1), ("u0", 31, 2), ("u1", 30, 1), ("u2", 30, 1)}
+    rows.collect()
+    ran = plan(rows).split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1 and "ReusedExchange" in ran
+
+
 @pytest.mark.parametrize("model", ["segments", "churn"])
 def test_models_learn_from_stored_features(spark, events, monkeypatch, model):
     class Learning(Exception):
