Nearest neighbours: count collisions by comparing places

Symptom: op8_nearest_neighbours spent three quarters of its CPU time in Python, 1,780 of 2,363 task seconds a GB.
Evidence: A profile shows the time in gathering and counting the ids inside each query's windows, one widening after the other; then all verified vectors were sorted for 20 results, and each query made its own data frame.
Fix: Keep each vector's place in the sorted arrays as a small number, and count the directions on which it lies inside the window by comparing places. Begin at the width that the query before needed, order only vectors as good as the last one kept, and return one data frame a block. Windows, verified vectors and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 386 -> 228 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 14128 -> 5050 s, shuffle 13.65 -> 13.65 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 121 -> 43 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 287 -> 266 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -57,34 +57,58 @@ def nearest_in_block(queries: np.ndarray, vectors: np.ndarray, k: int, how: Coll
     )
     projected = lifted @ frame
     order = np.argsort(projected, axis=0, kind="stable").T.copy()
-    arrays = np.sort(projected, axis=0).T.copy()
+    arrays = np.take_along_axis(projected.T, order, axis=1)
+    # Each vector's place in each array; small numbers compare faster.
+    places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+    np.put_along_axis(places, order, np.arange(len(vectors), dtype=places.dtype)[None], axis=1)
     scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
     scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
     centres = np.column_stack([scaled, np.zeros(len(queries))]) @ frame
     needed = max(1, int(how.collisions * len(arrays)))
     enough = min(len(vectors), max(how.least_verified, 4 * k, int(how.verified * len(vectors))))
 
-    def windows(half: float) -> tuple[np.ndarray, np.ndarray]:
-        """Where each query's window begins and ends in each array."""
+    def windows(step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each query's window begins and ends in each array, one column a query."""
+        half = how.first_window * arrays.std() * how.widen**step
         pairs = list(zip(arrays, centres.T, strict=True))
-        low = np.column_stack([np.searchsorted(array, c - half) for array, c in pairs])
-        return low, np.column_stack([np.searchsorted(array, c + half) for array, c in pairs])
+        low = np.stack([np.searchsorted(array, c - half) for array, c in pairs])
+        high = np.stack([np.searchsorted(array, c + half) for array, c in pairs])
+        return low.astype(places.dtype), high.astype(places.dtype)
 
-    widths = [windows(0.0), windows(how.first_window * arrays.std())]
+    widths = []
+
+    def colliding(number: int, step: int) -> np.ndarray:
+        """The vectors that collide with a query on enough directions after ``step`` widenings."""
+        while step >= len(widths):
+            widths.append(windows(len(widths)))
+        low, high = (edge[:, number, None] for edge in widths[step])
+        collided = ((places >= low) & (places < high)).sum(axis=0, dtype=np.min_scalar_type(len(places)))
+        return np.flatnonzero(collided >= needed)
+
+    step = 0
     for number, query in enumerate(queries):
-        collided, step = np.zeros(len(vectors), "i8"), 0
-        while np.count_nonzero(collided >= needed) < enough:
+        # Most queries need as many steps as the one before, so the search begins there.
+        found = colliding(number, step)
+        while len(found) < enough:
             step += 1
-            if step == len(widths):
-                widths.append(windows(how.first_window * arrays.std() * how.widen ** (step - 1)))
-            (inner_low, inner_high), (low, high) = widths[step - 1], widths[step]
-            reached = [o[a:b] for o, a, b in zip(order, low[number], inner_low[number], strict=True)]
-            reached += [o[a:b] for o, a, b in zip(order, inner_high[number], high[number], strict=True)]
-            collided += np.bincount(np.concatenate(reached), minlength=len(vectors))
-        found = np.flatnonzero(collided >= needed)
+            found = colliding(number, step)
+        while step and len(fewer := colliding(number, step - 1)) >= enough:
+            step, found = step - 1, fewer
         yield found, vectors[found] @ query
 
 
+def best_of(ids: np.ndarray, scores: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best ids but the query's own, with their scores; ties to the smaller id."""
+    others = ids != query_id
+    ids, scores = ids[others], scores[others]
+    if len(ids) > k:
+        # Only what is no worse than the k-th best needs an order; undefined scores come last.
+        able = ~(-scores > np.partition(-scores, k - 1)[k - 1])
+        ids, scores = ids[able], scores[able]
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
+
+
 def nearest(
     vectors: DataFrame,
     queries: DataFrame,
@@ -132,25 +156,18 @@ def nearest(
         )
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(left) and len(right):
-            ids = right["id"].to_numpy()
-            found = nearest_in_block(
-                np.stack(left["v"].to_numpy()), np.stack(right["v"].to_numpy()), k + 1, how
-            )
-            for query_id, (at, score) in zip(left["id"], found, strict=True):
-                at, score = at[ids[at] != query_id], score[ids[at] != query_id]
-                best = np.lexsort((ids[at], -score))[:k]
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "query_id": query_id,
-                            "vec_id": ids[at[best]],
-                            "score": score[best],
-                        }
-                    )
-                )
-        return pd.concat(out) if out else pd.DataFrame(columns=["query_id", "vec_id", "score"])
+        if not (len(left) and len(right)):
+            return pd.DataFrame(columns=["query_id", "vec_id", "score"])
+        ids = right["id"].to_numpy()
+        found = nearest_in_block(np.stack(left["v"].to_numpy()), np.stack(right["v"].to_numpy()), k + 1, how)
+        best = [best_of(ids[at], score, query_id, k) for query_id, (at, score) in zip(left["id"], found, strict=True)]
+        return pd.DataFrame(
+            {
+                "query_id": np.repeat(left["id"].to_numpy(), [len(near) for near, _ in best]),
+                "vec_id": np.concatenate([near for near, _ in best]),
+                "score": np.concatenate([score for _, score in best]),
+            }
+        )
 
     key = ["length", "block", "query_block"]
     near = (

@@ -84,6 +84,24 @@ def test_neighbours_of_tiny_and_huge_vectors(spark):
     assert sorted((r.query_id, r.vec_id) for r in got) == [(q, i) for q in (0, 5) for i in range(6) if i != q]
 
 
+def test_a_query_finds_the_same_in_any_company():
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.standard_normal((1500, 24)), 9 + rng.standard_normal((300, 24))])
+    queries, how = vectors[::90], neighbours.CollisionSearch(least_verified=100)
+    together = list(neighbours.nearest_in_block(queries, vectors, 5, how))
+    for query, (found, score) in zip(queries, together, strict=True):
+        ((alone, _),) = neighbours.nearest_in_block(query[None], vectors, 5, how)
+        assert found.tolist() == alone.tolist() and np.allclose(score, vectors[found] @ query)
+
+
+def test_best_vectors_are_in_order_with_ties_and_undefined_scores():
+    scores = np.array([1.0, 3.0, np.nan, 2.0, 2.0, np.inf, 2.0, 9.0])
+    ids = np.array([10, 11, 12, 16, 14, 15, 13, 7])
+    best = [neighbours.best_of(ids, scores, 7, k)[0].tolist() for k in (1, 4, 7, 20)]
+    everything = [15, 11, 13, 14, 16, 10, 12]
+    assert best == [everything[:1], everything[:4], everything, everything]
+
+
 def test_archives_in_object_stores_have_plain_names():
     assert warc.store_uri("s3a://crawl/a.warc.gz") == "s3://crawl/a.warc.gz"
     assert warc.store_uri("file:/crawl/s3a:b.warc.gz") == "file:/crawl/s3a:b.warc.gz"
