Nearest neighbours: sort equal vectors together by hash

Symptom: Before any search, op8_nearest_neighbours spent most of its JVM time on finding equal vectors.
Evidence: That step took about 7 CPU seconds for 51,282 vectors, reading and filtering them about 1. Spark sorted by whole arrays and prepared both arrays anew for each comparison.
Fix: Sort and group by a hash of the vector first, and by the vector itself only where hashes are equal. The groups stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 386 -> 228 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 14128 -> 5050 s, shuffle 13.65 -> 13.65 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 121 -> 43 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 287 -> 266 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -134,9 +134,11 @@ def nearest(
             F.col("id").isNotNull() & finite & F.exists(values, lambda x: x != 0)
         )
 
-    copies = Window.partitionBy("v").orderBy("id")
+    # Comparing whole vectors is slow, so Spark sorts by their hashes first.
+    copies = Window.partitionBy("hash", "v").orderBy("id")
     base = (
         usable(vectors)
+        .withColumn("hash", F.xxhash64("v"))
         .withColumn("copy", F.dense_rank().over(copies))
         .where(F.col("copy") <= k + 1)
         .select("id", "v")

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -84,6 +85,16 @@ def test_neighbours_of_tiny_and_huge_vectors(spark):
     assert sorted((r.query_id, r.vec_id) for r in got) == [(q, i) for q in (0, 5) for i in range(6) if i != q]
 
 
+def test_equal_vectors_are_found_by_hash_and_limited(spark):
+    # Zeros of either sign are equal; the two smallest ids are nearest, ahead of a worse vector.
+    rows = [(i, [-0.0 if i % 2 else 0.0, 1.0]) for i in range(8)] + [(i, [0.0, 1.0]) for i in range(3)] + [(9, [1.0, 0.5])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    near = neighbours.nearest(df, df.where("vec_id in (0, 7)"), 2)
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in near.collect()) == [(0, 1, 1), (0, 2, 2), (7, 1, 0), (7, 2, 1)]
+    sorts = re.findall(r"Sort \[(\w+)#", near._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+    assert "hash" in sorts and "v" not in sorts
+
+
 def test_a_query_finds_the_same_in_any_company():
     rng = np.random.default_rng(4)
     vectors = np.concatenate([rng.standard_normal((1500, 24)), 9 + rng.standard_normal((300, 24))])
